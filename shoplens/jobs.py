@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import sales
+from shoplens.plans import growth, sales
 from shoplens.sources.landing import Shop
 
 
@@ -91,3 +91,72 @@ def monthly_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return sales.registration_cohort_orders(shop.users, shop.orders)
+
+
+# ------------------------------------------------------------------------------ growth
+
+def age_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.age_group_distribution(_shop(spark, data_dir).users)
+
+
+def events_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.events_by_age_group(shop.events, shop.users)
+
+
+def users_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.users_without_orders(shop.users, shop.orders)
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.top_customers(shop.orders, shop.users)
+
+
+def top_customer_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.top_customer_traits(shop.orders, shop.users)
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.customer_360(shop.users, shop.orders, shop.events)
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.top_products(shop.order_lines, shop.products)
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.product_performance(shop.products, shop.events, shop.order_lines,
+                                      shop.orders)
+
+
+def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.channel_conversion(_shop(spark, data_dir).events)
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.cart_abandonment(_shop(spark, data_dir).events)
+
+
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.category_funnel(_shop(spark, data_dir).events)
+
+
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.order_lines(shop.order_lines, shop.orders, shop.products)
+
+
+def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.enrich_sessions(shop.events, shop.users, shop.products)
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return growth.order_total_mismatches(shop.orders, shop.order_lines)
