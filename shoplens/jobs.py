@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import growth, sales
+from shoplens.plans import bots, growth, sales
 from shoplens.sources.landing import Shop
 
 
@@ -160,3 +160,52 @@ def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return growth.order_total_mismatches(shop.orders, shop.order_lines)
+
+
+# -------------------------------------------------------------------------------- bots
+
+def top_session_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.top_session_users(_shop(spark, data_dir).events)
+
+
+def suspect_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.suspect_order_counts(_shop(spark, data_dir).orders)
+
+
+def suspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.suspect_profiles(_shop(spark, data_dir).users)
+
+
+def session_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.session_outliers(_shop(spark, data_dir).events)
+
+
+def cart_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.cart_without_purchase(_shop(spark, data_dir).events)
+
+
+def detect_cart_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.detect_cart_bots(_shop(spark, data_dir).events)
+
+
+def suspect_shared_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return bots.suspect_shared_traits(shop.events, shop.users)
+
+
+def suspect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return bots.suspect_targets(shop.events, shop.products)
+
+
+def suspect_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.suspect_timeline(_shop(spark, data_dir).events)
+
+
+def bot_sales_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return bots.bot_sales_overlap(shop.events, shop.orders)
+
+
+def clean_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bots.clean_channel_conversion(_shop(spark, data_dir).events)
