@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import bots, growth, sales
-from shoplens.sources.landing import Shop
+from shoplens.plans import bots, explore, growth, quality, sales
+from shoplens.session import run_dir
+from shoplens.sources.landing import SHOP_TABLES, Shop
 
 
 def _shop(spark: SparkSession, data_dir: str) -> Shop:
@@ -209,3 +210,57 @@ def bot_sales_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.clean_channel_conversion(_shop(spark, data_dir).events)
+
+
+# ------------------------------------------------------------------------- exploration
+
+def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    shop = _shop(spark, data_dir)
+    return {n: shop.table(n) for n in names}
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.profile_table(_tables(spark, data_dir, explore.PROFILED_TABLES))
+
+
+def approx_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.approx_profile_table(_tables(spark, data_dir, explore.PROFILED_TABLES))
+
+
+def value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.value_domains(_tables(spark, data_dir, list(explore.CATEGORICAL_COLUMNS)))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.check_relationships(_tables(spark, data_dir, SHOP_TABLES))
+
+
+def valid_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.valid_trip_sample(_shop(spark, data_dir).trips)
+
+
+def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.trips_by_zone(_shop(spark, data_dir).trips)
+
+
+def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.monthly_trips(_shop(spark, data_dir).trips)
+
+
+def distance_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.distance_fare_trend(_shop(spark, data_dir).trips)
+
+
+def preview_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.preview_raw_orders(_shop(spark, data_dir).orders)
+
+
+# ----------------------------------------------------------------------------- quality
+
+def validate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_landing(_tables(spark, data_dir, SHOP_TABLES))
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = run_dir(spark, "quarantine")
+    return quality.quarantine_invalid_rows(_tables(spark, data_dir, SHOP_TABLES), target)
