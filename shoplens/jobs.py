@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import bots, explore, growth, quality, sales
+from shoplens.plans import approx, bots, explore, growth, pipeline, quality, sales
 from shoplens.session import run_dir
 from shoplens.sources.landing import SHOP_TABLES, Shop
+from shoplens.sources.tables import Lake
 
 
 def _shop(spark: SparkSession, data_dir: str) -> Shop:
@@ -264,3 +265,46 @@ def validate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_dir(spark, "quarantine")
     return quality.quarantine_invalid_rows(_tables(spark, data_dir, SHOP_TABLES), target)
+
+
+# ------------------------------------------------------------------------- approximate
+
+def approx_active_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_active_users_by_month(_shop(spark, data_dir).events)
+
+
+def approx_session_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_session_outliers(_shop(spark, data_dir).events)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return approx.approx_top_products(shop.order_lines, shop.products)
+
+
+def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_events(_shop(spark, data_dir).events)
+
+
+# ---------------------------------------------------------------------------- pipeline
+
+def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, run_dir(spark, "lake"))
+    return pipeline.ingest_bronze(_tables(spark, data_dir, SHOP_TABLES), lake)
+
+
+def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, run_dir(spark, "lake"))
+    return pipeline.refresh_silver(_tables(spark, data_dir, SHOP_TABLES), lake)
+
+
+def export_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
+    return pipeline.export_landing_csv(tables, run_dir(spark, "landing"))
+
+
+def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing_dir = run_dir(spark, "landing")
+    tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
+    pipeline.export_landing_csv(tables, landing_dir)
+    return pipeline.audit_landed_csv(spark, landing_dir)
