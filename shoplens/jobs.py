@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import approx, bots, explore, growth, pipeline, quality, sales
+from shoplens.plans import (anomalies, approx, bots, explore, forecast, growth, pipeline,
+                           quality, sales, synthetic)
 from shoplens.session import run_dir
+from shoplens.streaming import jobs as streams
 from shoplens.sources.landing import SHOP_TABLES, Shop
 from shoplens.sources.tables import Lake
 
@@ -308,3 +310,79 @@ def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
     pipeline.export_landing_csv(tables, landing_dir)
     return pipeline.audit_landed_csv(spark, landing_dir)
+
+
+# --------------------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = run_dir(spark, job)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver_dir, checkpoint = _stream_dirs(spark, "incremental_refresh")
+    streams.incremental_refresh(spark, data_dir, silver_dir, checkpoint)
+    return streams.refresh_report(spark, data_dir, silver_dir)
+
+
+def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_monthly_sales")
+    streams.monthly_sales_stream(spark, data_dir, output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_daily_event_counts")
+    streams.daily_event_counts_stream(spark, data_dir, output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def stream_cart_bot_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_cart_bot_watch")
+    streams.cart_bot_watch_stream(spark, data_dir, output, checkpoint)
+    return spark.read.parquet(output)
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "stream_dedupe_events")
+    streams.dedupe_events(spark, data_dir, output, checkpoint)
+    return spark.read.parquet(output)
+
+
+# ------------------------------------------------------- anomalies, synthetic, forecasts
+
+def inject_order_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return anomalies.inject_order_drop(shop.orders, shop.users, shop.order_lines)[0]
+
+
+def inject_cancel_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.inject_cancel_spike(_shop(spark, data_dir).orders)
+
+
+def inject_funnel_break(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.inject_funnel_break(_shop(spark, data_dir).events)
+
+
+def inject_cart_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return anomalies.inject_cart_bots(shop.users, shop.events, shop.products)[1]
+
+
+def generate_test_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic shop as large as the landing one, summarised with its invariant checks."""
+    shop = _shop(spark, data_dir)
+    n_users = shop.users.select("user_id").distinct().count()
+    n_orders = shop.orders.select("order_id").distinct().count()
+    n_events = shop.events.select("session_id").distinct().count()
+    generated = synthetic.generate_test_shop(spark, shop.products, n_users, n_orders, n_events)
+    return synthetic.shop_summary(generated)
+
+
+def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return sales.change_points(shop.orders, shop.users)
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_shop(spark, data_dir).orders)

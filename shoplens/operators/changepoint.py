@@ -11,11 +11,18 @@ every regime change, as a grouped-map pandas function per segment.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField, StructType)
 
+# Ship this module's helpers with the grouped-map function, so Python workers need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def best_split(series: DataFrame, segment: str, period: str, value: str,
                min_size: int = 3) -> DataFrame:
@@ -72,6 +79,7 @@ def _split_series(values: np.ndarray, min_size: int, min_gain: float, lo: int, h
 
 
 CHANGE_POINT_SCHEMA = StructType([
+    StructField("metric", StringType()),
     StructField("dimension", StringType()), StructField("segment", StringType()),
     StructField("change_ym", StringType()), StructField("level_before", DoubleType()),
     StructField("level_after", DoubleType()), StructField("score", DoubleType()),
@@ -80,7 +88,7 @@ CHANGE_POINT_SCHEMA = StructType([
 
 def split_recursively(series: DataFrame, min_size: int = 3,
                       min_gain: float = 0.5) -> DataFrame:
-    """Every change point per (dimension, segment) series of (ym, value) rows.
+    """Every change point per (metric, dimension, segment) series of (ym, value) rows.
 
     A split is kept when it explains at least ``min_gain`` of the remaining sum of
     squares of its part. Each group is one segment's monthly series, so the pandas work
@@ -93,10 +101,11 @@ def split_recursively(series: DataFrame, min_size: int = 3,
         found: list = []
         _split_series(values, min_size, min_gain, 0, len(values), found)
         found.sort(key=lambda f: -f[1])
-        rows = [(pdf["dimension"].iloc[0], pdf["segment"].iloc[0], months[cut], before,
+        rows = [(pdf["metric"].iloc[0], pdf["dimension"].iloc[0], pdf["segment"].iloc[0],
+                 months[cut], before,
                  after, score, i + 1)
                 for i, (cut, score, before, after) in enumerate(found)]
         return pd.DataFrame(rows, columns=[f.name for f in CHANGE_POINT_SCHEMA.fields])
 
-    return series.groupBy("dimension", "segment").applyInPandas(per_segment,
-                                                                CHANGE_POINT_SCHEMA)
+    return series.groupBy("metric", "dimension", "segment").applyInPandas(
+        per_segment, CHANGE_POINT_SCHEMA)

@@ -145,18 +145,26 @@ SELECT user_id, cart_adds, abandons FROM a WHERE cart_adds >= 1 AND purchases =
 """
 
 
-def detect_cart_bots(events: DataFrame, factor: float = 3, min_pct: float = 80) -> DataFrame:
-    """Activity outliers whose cart adds and abandons reach ``min_pct`` of their events.
+def flag_cart_bots(activity: DataFrame, factor: float = 3, min_pct: float = 80) -> DataFrame:
+    """The detector's rule over per-member activity rows (as ``member_activity`` returns).
 
     -> user_id, total_sessions, cart_adds, purchases, abandons, views, hoarding_pct
     """
     hoarded = F.col("cart_adds") + F.col("abandons")
-    flagged = _with_median(member_activity(events), factor).where(
+    flagged = _with_median(activity, factor).where(
         hoarded * 100 >= F.lit(float(min_pct)) * F.col("total_sessions"))
     return flagged.select("user_id", "total_sessions", "cart_adds", "purchases", "abandons",
                           "views", percent(hoarded, "total_sessions").alias("hoarding_pct"))
 
 
+def detect_cart_bots(events: DataFrame, factor: float = 3, min_pct: float = 80) -> DataFrame:
+    """Activity outliers whose cart adds and abandons reach ``min_pct`` of their events.
+
+    -> user_id, total_sessions, cart_adds, purchases, abandons, views, hoarding_pct
+    """
+    return flag_cart_bots(member_activity(events), factor, min_pct)
+
+
 DETECT_CART_BOTS_SQL = """
 WITH e AS (SELECT DISTINCT session_id, user_id, event_type FROM shop_events
            WHERE user_id IS NOT NULL),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens.functions import month_index, percent, year_month
-from shoplens.operators.changepoint import best_split
+from shoplens.operators.changepoint import best_split, split_recursively
 from shoplens.operators.dedupe import distinct_rows
 
 COMPLETED = "completed"
@@ -621,3 +621,54 @@ SELECT u.cohort_ym, o.ym, count(DISTINCT o.user_id) AS buyers, count(*) AS order
 FROM o JOIN u ON o.user_id = u.user_id WHERE o.ym IS NOT NULL
 GROUP BY u.cohort_ym, o.ym
 """
+
+
+# ------------------------------------------------------------------------ change points
+
+def segment_month_series(orders: DataFrame, users: DataFrame, start: str = "2024-01",
+                         end: str = "2025-12") -> DataFrame:
+    """Monthly series per segment of channel, buyer prefecture and category.
+
+    Metrics: ``orders`` (every status, empty months as 0) and ``cancel_rate``
+    (cancelled share in percent; months without orders are skipped).
+    -> metric, dimension, segment, ym, value
+    """
+    o = distinct_rows(orders, "order_id", "user_id", _ym(), "channel", "category", "status")
+    o = o.where(F.col("ym").between(start, end))
+    per_buyer = o.groupBy("user_id", "ym", "channel", "category").agg(
+        F.count("*").alias("_n"), F.count_if(_is("status", CANCELLED)).alias("_c"))
+    wide = per_buyer.join(_members(users, "prefecture"), "user_id", "left")
+    out = None
+    for dim in ("channel", "prefecture", "category"):
+        part = (wide.groupBy(F.col(dim).alias("segment"), "ym")
+                .agg(F.sum("_n").alias("_n"), F.sum("_c").alias("_c"))
+                .withColumn("dimension", F.lit(dim)))
+        out = part if out is None else out.unionByName(part)
+    months = F.array(*[F.lit(m) for m in _month_range(start, end)])
+    grid = (out.select("dimension", "segment").distinct()
+            .select("dimension", "segment", F.explode(months).alias("ym")).alias("g"))
+    filled = grid.join(out.alias("c"), (F.col("g.ym") == F.col("c.ym"))
+                       & (F.col("g.dimension") == F.col("c.dimension"))
+                       & F.col("g.segment").eqNullSafe(F.col("c.segment")), "left")
+    base = filled.select(F.col("g.dimension").alias("dimension"),
+                         F.col("g.segment").alias("segment"), F.col("g.ym").alias("ym"),
+                         F.coalesce(F.col("c._n"), F.lit(0)).alias("_n"),
+                         F.col("c._c").alias("_c"))
+    counts = base.select(F.lit("orders").alias("metric"), "dimension", "segment", "ym",
+                         F.col("_n").cast("double").alias("value"))
+    rates = base.where(F.col("_n") > 0).select(
+        F.lit("cancel_rate").alias("metric"), "dimension", "segment", "ym",
+        (F.col("_c") * 100.0 / F.col("_n")).cast("double").alias("value"))
+    return counts.unionByName(rates)
+
+
+def change_points(orders: DataFrame, users: DataFrame, min_months: int = 3,
+                  min_gain: float = 0.5) -> DataFrame:
+    """All regime changes per segment's monthly series, by binary segmentation.
+
+    A split is kept when it explains at least ``min_gain`` of the remaining variation of
+    its part; each part is split again until no split pays or a part is shorter than
+    ``2 * min_months``.
+    -> metric, dimension, segment, change_ym, level_before, level_after, score, rank
+    """
+    return split_recursively(segment_month_series(orders, users), min_months, min_gain)

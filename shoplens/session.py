@@ -7,6 +7,7 @@ That folder is shared storage on a cluster; this module only reads the setting.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,29 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the cluster sets none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local session (``local[...]`` master) that
+    leaves it unset gets a new temporary folder for the life of the application, which
+    also becomes its RDD checkpoint folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        return path.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder (for example an "
             "object-store prefix) before running jobs that write tables")
-    return path.rstrip("/")
+    app = sc.applicationId
+    if app not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="shoplens-")
+        sc.setCheckpointDir(f"{_LOCAL_FALLBACK[app]}/rdd-checkpoints")
+    return _LOCAL_FALLBACK[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
