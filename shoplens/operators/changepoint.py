@@ -6,7 +6,8 @@ of squares, i.e. the split a one-change mean-shift model would choose. It runs a
 functions partitioned by segment; each window holds one segment's months.
 
 ``split_recursively`` applies the same score repeatedly (binary segmentation) to find
-every regime change, as a grouped-map pandas function per segment.
+every regime change, as a grouped-map pandas function per segment; a split must beat a
+penalty on the series' noise level.
 """
 
 from __future__ import annotations
@@ -55,9 +56,22 @@ def best_split(series: DataFrame, segment: str, period: str, value: str,
             .select(segment, F.col("_onset").alias("onset"), "before_avg", "after_avg", "score"))
 
 
-def _split_series(values: np.ndarray, min_size: int, min_gain: float, lo: int, hi: int,
+def noise_variance(values: np.ndarray) -> float:
+    """Robust noise variance of a series from the median absolute first difference.
+
+    Level shifts are rare jumps among the differences, so the median ignores them.
+    """
+    if len(values) < 3:
+        return 0.0
+    diffs = np.diff(values)
+    mad = np.median(np.abs(diffs - np.median(diffs)))
+    return float((mad / 0.6745) ** 2 / 2)
+
+
+def _split_series(values: np.ndarray, min_size: int, threshold: float, lo: int, hi: int,
                   found: list) -> None:
-    """Binary segmentation over values[lo:hi]: split at the best point while it pays."""
+    """Binary segmentation over values[lo:hi]: split at the best point while the score
+    exceeds ``threshold``."""
     part = values[lo:hi]
     n = len(part)
     if n < 2 * min_size:
@@ -69,13 +83,12 @@ def _split_series(values: np.ndarray, min_size: int, min_gain: float, lo: int, h
     mean2 = (total - prefix[k - 1]) / (n - k)
     scores = k * (n - k) / n * (mean2 - mean1) ** 2
     best = int(np.argmax(scores))
-    sse = float(np.sum((part - part.mean()) ** 2))
-    if sse <= 0 or scores[best] < min_gain * sse:
+    if not scores[best] > threshold:
         return
     cut = lo + int(k[best])
     found.append((cut, float(scores[best]), float(mean1[best]), float(mean2[best])))
-    _split_series(values, min_size, min_gain, lo, cut, found)
-    _split_series(values, min_size, min_gain, cut, hi, found)
+    _split_series(values, min_size, threshold, lo, cut, found)
+    _split_series(values, min_size, threshold, cut, hi, found)
 
 
 CHANGE_POINT_SCHEMA = StructType([
@@ -87,19 +100,21 @@ CHANGE_POINT_SCHEMA = StructType([
 
 
 def split_recursively(series: DataFrame, min_size: int = 3,
-                      min_gain: float = 0.5) -> DataFrame:
+                      penalty: float = 3.0) -> DataFrame:
     """Every change point per (metric, dimension, segment) series of (ym, value) rows.
 
-    A split is kept when it explains at least ``min_gain`` of the remaining sum of
-    squares of its part. Each group is one segment's monthly series, so the pandas work
-    per group is bounded by the number of months.
+    A split is kept while its score (the drop in the sum of squares) exceeds
+    ``penalty * sigma^2 * ln(n)``, sigma^2 being the series' robust noise variance and n
+    its length -- a BIC-like rule. Each group is one segment's monthly series, so the
+    pandas work per group is bounded by the number of months.
     """
     def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ym")
         values = pdf["value"].to_numpy(dtype=float)
         months = pdf["ym"].tolist()
         found: list = []
-        _split_series(values, min_size, min_gain, 0, len(values), found)
+        threshold = penalty * noise_variance(values) * np.log(max(len(values), 2))
+        _split_series(values, min_size, threshold, 0, len(values), found)
         found.sort(key=lambda f: -f[1])
         rows = [(pdf["metric"].iloc[0], pdf["dimension"].iloc[0], pdf["segment"].iloc[0],
                  months[cut], before,

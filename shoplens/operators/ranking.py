@@ -13,3 +13,13 @@ def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     window runs. Put a unique key last in ``order`` so ties resolve the same way each run.
     """
     return df.orderBy(*order).limit(k)
+
+
+def sort_small(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a result whose size is bounded by the calendar or a code list.
+
+    ``orderBy`` on a large result range-partitions it (a sampling job plus a shuffle).
+    A monthly or per-category summary has at most a few thousand rows whatever the
+    data size, so it is cheaper to bring it into one partition and sort there.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens.functions import age_group, parse_date, percent, year_month
 from shoplens.operators.dedupe import distinct_rows
+from shoplens.operators.ranking import sort_small
 from shoplens.operators.joins import join_hot_keys_apart
 from shoplens.operators.ranking import top_k
 from shoplens.operators.traits import cohort_traits
@@ -39,7 +40,7 @@ def age_group_distribution(users: DataFrame) -> DataFrame:
     """Members per age band, sorted by band -> age_group, cnt."""
     u = distinct_rows(users, "user_id", "age")
     return (u.groupBy(age_group("age").alias("age_group")).agg(F.count("*").alias("cnt"))
-            .orderBy("age_group"))
+            .transform(lambda d: sort_small(d, "age_group")))
 
 
 AGE_GROUP_DISTRIBUTION_SQL = """
@@ -59,7 +60,7 @@ def events_by_age_group(events: DataFrame, users: DataFrame) -> DataFrame:
     return (per_member.join(members, "user_id")
             .groupBy(age_group("age").alias("age_group"), "event_type")
             .agg(F.sum("_n").alias("cnt"))
-            .orderBy("age_group", "event_type"))
+            .transform(lambda d: sort_small(d, "age_group", "event_type")))
 
 
 EVENTS_BY_AGE_GROUP_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shoplens.functions import month_index, percent, year_month
 from shoplens.operators.changepoint import best_split, split_recursively
 from shoplens.operators.dedupe import distinct_rows
+from shoplens.operators.ranking import sort_small
 
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -55,7 +56,7 @@ def _previous_month(ym: str) -> str:
 def monthly_order_counts(orders: DataFrame) -> DataFrame:
     """Orders of every status per month, sorted by month -> ym, cnt."""
     o = distinct_rows(orders, "order_id", _ym())
-    return o.groupBy("ym").agg(F.count("*").alias("cnt")).orderBy("ym")
+    return o.groupBy("ym").agg(F.count("*").alias("cnt")).transform(lambda d: sort_small(d, "ym"))
 
 
 MONTHLY_ORDER_COUNTS_SQL = """
@@ -72,7 +73,7 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
     o = distinct_rows(orders.where(_is("status", COMPLETED)), "order_id", _ym(), "total_amount")
     return (o.groupBy("ym")
             .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales"))
-            .orderBy("ym"))
+            .transform(lambda d: sort_small(d, "ym")))
 
 
 MONTHLY_SALES_SQL = """
@@ -102,7 +103,7 @@ def monthly_category_sales(orders: DataFrame) -> DataFrame:
     o = distinct_rows(orders.where(_is("status", COMPLETED)),
                       "order_id", _ym(), "category", "total_amount")
     return (o.groupBy("ym", "category").agg(F.sum("total_amount").alias("total_sales"))
-            .orderBy("ym", "category"))
+            .transform(lambda d: sort_small(d, "ym", "category")))
 
 
 MONTHLY_CATEGORY_SALES_SQL = """
@@ -125,7 +126,7 @@ def monthly_cancel_rate(orders: DataFrame) -> DataFrame:
         F.count("*").alias("total_orders"),
         F.count_if(_is("status", CANCELLED)).alias("cancelled"))
     return (agg.withColumn("cancel_rate_pct", percent("cancelled", "total_orders"))
-            .orderBy("ym", "channel"))
+            .transform(lambda d: sort_small(d, "ym", "channel")))
 
 
 MONTHLY_CANCEL_RATE_SQL = """
@@ -158,7 +159,7 @@ def monthly_region_sales(orders: DataFrame, users: DataFrame,
     return (per_buyer.join(members, "user_id")
             .groupBy("ym", "prefecture")
             .agg(F.sum("_n").alias("order_count"), F.sum("_amount").alias("sales"))
-            .orderBy("ym", "prefecture"))
+            .transform(lambda d: sort_small(d, "ym", "prefecture")))
 
 
 MONTHLY_REGION_SALES_SQL = """
@@ -552,7 +553,7 @@ def monthly_kpi_summary(orders: DataFrame, events: DataFrame) -> DataFrame:
         "ym", zero("orders"), zero("completed_orders"), zero("sales"),
         percent("_cancelled", "orders").alias("cancel_rate_pct"),
         zero("active_users"), zero("events"), zero("views"), zero("purchases"),
-        percent("purchases", "views").alias("conversion_pct")).orderBy("ym")
+        percent("purchases", "views").alias("conversion_pct")).transform(lambda d: sort_small(d, "ym"))
 
 
 MONTHLY_KPI_SUMMARY_SQL = """
@@ -663,12 +664,12 @@ def segment_month_series(orders: DataFrame, users: DataFrame, start: str = "2024
 
 
 def change_points(orders: DataFrame, users: DataFrame, min_months: int = 3,
-                  min_gain: float = 0.5) -> DataFrame:
+                  penalty: float = 3.0) -> DataFrame:
     """All regime changes per segment's monthly series, by binary segmentation.
 
-    A split is kept when it explains at least ``min_gain`` of the remaining variation of
-    its part; each part is split again until no split pays or a part is shorter than
-    ``2 * min_months``.
+    A split is kept when its score beats ``penalty`` times the series' noise variance
+    times ln(months); each part is split again until no split pays or a part is shorter
+    than ``2 * min_months``.
     -> metric, dimension, segment, change_ym, level_before, level_after, score, rank
     """
-    return split_recursively(segment_month_series(orders, users), min_months, min_gain)
+    return split_recursively(segment_month_series(orders, users), min_months, penalty)
