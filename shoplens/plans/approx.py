@@ -1,6 +1,6 @@
 """Cheap answers for very large tables: sketches, approximate quantiles and samples.
 
-    approx_active_users_by_month   HyperLogLog++ distinct members per month
+    approx_active_users_by_month   HyperLogLog distinct members per month
     approx_session_outliers        activity outliers against an approximate median
     approx_top_products            heavy hitters from mergeable Misra-Gries summaries
     sample_events                  a keyed Bernoulli sample, stable across reruns
@@ -19,15 +19,16 @@ from shoplens.operators.dedupe import distinct_rows
 from shoplens.operators.ranking import top_k
 
 
-def approx_active_users_by_month(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_users_by_month(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL members with an event, per valid month -> ym, active_users.
 
     No copy removal is needed: a repeated row repeats its member, which a distinct
-    count ignores. One pass, one sketch per month.
+    count ignores. One pass, one HyperLogLog sketch (2^lg_k buckets) per month.
     """
     e = events.select(year_month("session_date").alias("ym"), "user_id").where(
         F.col("ym").isNotNull() & F.col("user_id").isNotNull())
-    return e.groupBy("ym").agg(F.approx_count_distinct("user_id", rsd).alias("active_users"))
+    return e.groupBy("ym").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("active_users"))
 
 
 def approx_session_outliers(events: DataFrame, factor: float = 3,

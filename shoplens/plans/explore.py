@@ -34,14 +34,20 @@ RELATIONSHIPS = [
 ]
 
 
+def sketch_input(df: DataFrame, c: str):
+    """A column in a type the HLL sketch accepts; other types go through their exact text."""
+    kind = dict(df.dtypes)[c]
+    return F.col(c) if kind in ("int", "bigint", "string", "binary") else F.col(c).cast("string")
+
+
 def _column_profile(name: str, df: DataFrame, approximate: bool = False,
-                    rsd: float = 0.01) -> DataFrame:
+                    lg_k: int = 14) -> DataFrame:
     cols = df.columns
     aggs = [F.count("*").alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_filled{i}"))
-        distinct = (F.approx_count_distinct(F.col(c), rsd) if approximate
-                    else F.count_distinct(F.col(c)))
+        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_k))
+                    if approximate else F.count_distinct(F.col(c)))
         aggs.append(distinct.alias(f"_distinct{i}"))
     wide = df.agg(*aggs)
     stack = ", ".join(f"'{c}', `_filled{i}`, `_distinct{i}`" for i, c in enumerate(cols))
@@ -82,19 +88,19 @@ def profile_table_sql(tables: list[str]) -> str:
 PROFILE_TABLE_SQL = profile_table_sql(PROFILED_TABLES)
 
 
-def approx_profile_table(tables: dict[str, DataFrame], rsd: float = 0.01,
+def approx_profile_table(tables: dict[str, DataFrame], lg_k: int = 14,
                          exact_below: int = 1000) -> DataFrame:
-    """As ``profile_table`` but distinct counts come from HyperLogLog++ sketches.
+    """As ``profile_table`` but distinct counts come from HyperLogLog sketches.
 
-    Sketches merge per partition, so each table is one pass with bounded memory per
-    column. Columns whose estimate falls below ``exact_below`` are recounted exactly in a
+    Sketches (``hll_sketch_agg`` with 2^lg_k buckets, about 0.8% standard error at 14)
+    merge per partition, so each table is one pass with bounded memory per column. Columns whose estimate falls below ``exact_below`` are recounted exactly in a
     second pass over just those columns: a hash aggregate over few groups is cheap, and
     small counts come out exact. Only the names of those columns (one row per column at
     most) reach the driver.
     """
     rough = None
     for name, df in tables.items():
-        part = _column_profile(name, df, approximate=True, rsd=rsd)
+        part = _column_profile(name, df, approximate=True, lg_k=lg_k)
         rough = part if rough is None else rough.unionByName(part)
     small = rough.where(F.col("distinct_count") < exact_below).select(
         "table_name", "column_name").collect()
