@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-DATE_PATTERN = "yyyy-MM-dd"
-MONTH_PATTERN = "yyyy-MM"
+# Text shape of a landing date: four, two and two digits joined by hyphens.
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,13 +18,20 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
-    """Strict ``yyyy-MM-dd`` text (or a date) to a date; NULL when it is not a valid date."""
-    return F.try_to_date(_col(c), DATE_PATTERN)
+    """Strict ``yyyy-MM-dd`` text (or a date) to a date; NULL when it is not a valid date.
+
+    The text must have exactly the ``yyyy-MM-dd`` shape (no blanks, single digits or other
+    separators); ``try_cast`` then rejects impossible days such as 2025-02-30. This is
+    cheaper per row than pattern-based parsing and stays inside generated code.
+    """
+    text = _col(c).cast("string")
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def year_month(c: Column | str) -> Column:
     """``yyyy-MM`` text of a strictly parsed date; NULL when the date is invalid."""
-    return F.date_format(parse_date(c), MONTH_PATTERN)
+    text = _col(c).cast("string")
+    return F.when(parse_date(text).isNotNull(), F.substring(text, 1, 7))
 
 
 def month_index(ym: Column | str) -> Column:

@@ -11,7 +11,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from shoplens.sources.landing import LANDING, landing_path  # noqa: E402
+from shoplens.sources.landing import LANDING, landing_path
 
 
 def data_root() -> str:
