@@ -386,3 +386,7 @@ def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.sales_forecast(_shop(spark, data_dir).orders)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.customer_cohort_retention(_shop(spark, data_dir).orders)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoplens.functions import age_group, parse_date, percent, year_month
+from shoplens.functions import age_group, month_index, parse_date, percent, year_month
 from shoplens.operators.dedupe import distinct_rows
 from shoplens.operators.ranking import sort_small
 from shoplens.operators.joins import join_hot_keys_apart
@@ -486,3 +486,48 @@ SELECT o.order_id, o.total_amount, a.lines_total, coalesce(a.line_count, 0) AS l
 FROM o LEFT JOIN a ON o.order_id = a.order_id
 WHERE a.line_count IS NULL OR a.lines_total IS DISTINCT FROM o.total_amount
 """
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort that buys again k months later.
+
+    A buyer's cohort is the month of their first completed order (valid dates only);
+    ``months_since`` counts calendar months from it. ``buyers`` counts the cohort's members
+    with a completed order in that month; ``retention_pct`` divides by the cohort size.
+    Orders are reduced to one row per (buyer, month) before the per-buyer window, so a
+    buyer's window holds at most one row per month.
+    -> cohort_ym, months_since, buyers, cohort_size, retention_pct
+    """
+    o = distinct_rows(orders.where(_is("status", COMPLETED) & F.col("user_id").isNotNull()),
+                      "order_id", "user_id", year_month("order_date").alias("ym")).where(
+        F.col("ym").isNotNull())
+    active = o.select("user_id", "ym").distinct()
+    first = F.min("ym").over(Window.partitionBy("user_id"))
+    tagged = active.withColumn("cohort_ym", first).withColumn(
+        "months_since", (month_index("ym") - month_index("cohort_ym")).cast("int"))
+    counts = tagged.groupBy("cohort_ym", "months_since").agg(F.count("*").alias("buyers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(
+        Window.partitionBy("cohort_ym"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention_pct", percent("buyers", "cohort_size"))
+            .transform(lambda d: sort_small(d, "cohort_ym", "months_since")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT user_id,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN strftime(try_strptime(order_date, '%Y-%m-%d'), '%Y-%m') END AS ym
+  FROM shop_orders WHERE status = 'completed' AND user_id IS NOT NULL),
+a AS (SELECT user_id, ym, min(ym) OVER (PARTITION BY user_id) AS cohort_ym
+      FROM o WHERE ym IS NOT NULL),
+c AS (SELECT cohort_ym,
+        (CAST(substr(ym, 1, 4) AS INT) * 12 + CAST(substr(ym, 6, 2) AS INT))
+        - (CAST(substr(cohort_ym, 1, 4) AS INT) * 12 + CAST(substr(cohort_ym, 6, 2) AS INT))
+          AS months_since,
+        count(*) AS buyers FROM a GROUP BY 1, 2),
+s AS (SELECT *, max(CASE WHEN months_since = 0 THEN buyers END)
+        OVER (PARTITION BY cohort_ym) AS cohort_size FROM c)
+SELECT cohort_ym, months_since, buyers, cohort_size,
+  ((2000 * buyers + cohort_size) // (2 * cohort_size))::DOUBLE / 10 AS retention_pct
+FROM s ORDER BY cohort_ym, months_since
+"""
