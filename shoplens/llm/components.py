@@ -1,0 +1,43 @@
+"""Connected components of links between nodes, as joins and groupings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from shoplens.llm.work import written
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    """Each node ``a`` of ``edges`` with ``low``, the smallest of its neighbours ``b``."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The component of every linked node: ``a`` and ``b`` (long) -> ``node``, ``component``.
+
+    A component is named by its smallest node. Large-star and small-star steps alternate:
+    each hangs the neighbours of a node on the smallest of them until every component is a
+    star, which takes a few rounds even for long chains. A node with very many links is
+    grouped with map-side minima and joined, never gathered in one task. Links may repeat or
+    point to their own node; an empty input gives an empty result.
+    """
+    edges = written(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .where("a <> b").distinct(), "links")
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (both.join(_smallest(both), "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        lows = _smallest(large)
+        small = (large.join(lows, "a").where("b <> low").select(F.col("b").alias("a"),
+                                                                F.col("low").alias("b"))
+                 .unionByName(lows.select("a", F.col("low").alias("b"))).distinct())
+        edges = written(small, "links")
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == state:
+            break
+        state = now
+    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
+            .distinct())
