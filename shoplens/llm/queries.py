@@ -6,9 +6,12 @@ whole and returns the lazy result of one operator with its production settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
+from shoplens.llm.packing import pack_sequences
+from shoplens.llm.sharding import contiguous_shards
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +22,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near copies and whether it is the one to keep."""
     return near_duplicates(table(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 1.5 times the corpus takes of each document."""
+    return mix_sources(table(spark, data_dir, "documents")).select(
+        "doc.doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of near-equal bytes."""
+    return contiguous_shards(table(spark, data_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document with its place in the sequences of 2048 tokens."""
+    return pack_sequences(table(spark, data_dir, "documents"))
