@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens.llm import language_id, quality
+from shoplens.llm.line_cleaning import clean_documents
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_sequences
@@ -18,6 +20,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def judged_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
+    """``docs`` judged by a classifier learned from the folder's labelled documents.
+
+    A source is the host of a document, and its edition in a language is the path.
+    """
+    model = quality.train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return quality.classify(docs, model, host=docs["source"], path=docs["lang"])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from its text and its site, and whether it stays."""
+    return judged_documents(spark, data_dir, table(spark, data_dir, "documents")).select(
+        "doc.doc_id", "evidence", "site_share", "quality", "kept")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near copies and whether it is the one to keep."""
     return near_duplicates(table(spark, data_dir, "documents")).select(
@@ -40,3 +57,21 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document with its place in the sequences of 2048 tokens."""
     return pack_sequences(table(spark, data_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of each document and whether line-first cleaning keeps it."""
+    return clean_documents(table(spark, data_dir, "documents"), with_text=False)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from those that are not held out.
+
+    A quarter of the documents, chosen by a checksum of the id, is held out of the training.
+    """
+    docs = table(spark, data_dir, "documents")
+
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out), language_id.read_vocabulary())
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
