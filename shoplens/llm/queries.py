@@ -6,13 +6,15 @@ whole and returns the lazy result of one operator with its production settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm import language_id, quality
 from shoplens.llm.line_cleaning import clean_documents
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_sequences
+from shoplens.llm.pseudonyms import pseudonymised
+from shoplens.llm.secret_scan import scan_secrets, span_list
 from shoplens.llm.sharding import contiguous_shards
 
 
@@ -75,3 +77,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out), language_id.read_vocabulary())
     return language_id.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document, and how many of them its owner alone has.
+
+    A source is the owner; each of its editions in a language is a repository.
+    """
+    found = scan_secrets(table(spark, data_dir, "documents"), owner=F.col("source"),
+                         repository=F.concat_ws("/", "source", "lang"))
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = span_list(F.col("spans"))
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"),
+                        "n_shared", "n_live", "most_repositories")
+
+
+#: The setting that holds the secret key of the pseudonyms, and the key used without it.
+KEY_SETTING, OPEN_KEY = "spark.shoplens.pseudonymKey", "not a secret"
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    return pseudonymised(table(spark, data_dir, "documents"), spark.conf.get(KEY_SETTING, OPEN_KEY))
