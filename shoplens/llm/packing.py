@@ -10,6 +10,7 @@ pieces last. Each piece then finds its place from its rank among the pieces of i
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -23,6 +24,8 @@ from shoplens.llm.work import written
 SEPARATOR = 0
 #: Distinct words whose ids a Python worker remembers (some 150 bytes each).
 REMEMBERED_WORDS = 1_000_000
+#: A word and the marks at its end, which the tokenizer keeps apart.
+MARKED_WORD = re.compile(rb"(.*[a-z0-9])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 
 class WordIds(dict):
@@ -41,8 +44,13 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        marked = MARKED_WORD.fullmatch(word)
+        if marked and b"<|" not in word:  # not part of a special token
+            out = self[marked[1]] + self[marked[2]]
+        else:
+            ids = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
 
