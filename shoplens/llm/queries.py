@@ -100,6 +100,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_SETTING, OPEN_KEY = "spark.shoplens.pseudonymKey", "not a secret"
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonymised(table(spark, data_dir, "documents"), spark.conf.get(KEY_SETTING, OPEN_KEY))
+    return pseudonymised(table(spark, data_dir, "documents"), pseudonym_key(spark))
