@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Text shape of a landing date: four, two and two digits joined by hyphens.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,8 +38,3 @@ def month_index(ym: Column | str) -> Column:
     """Months since 0000-01 for ``yyyy-MM`` text, so that month arithmetic is integer arithmetic."""
     ym = _col(ym)
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int") - 1
-
-
-def run_date() -> Column:
-    """Today's date at query start."""
-    return F.current_date()

@@ -31,8 +31,3 @@ def percent(part: Column | str, whole: Column | str, scale: int = 1) -> Column:
     units = F.try_divide(exact, denominator).cast("long")
     signed = units * F.signum(p).cast("long") * F.signum(w).cast("long")
     return F.when(w != 0, signed.cast("double") / F.lit(float(10 ** scale)))
-
-
-def count_when(condition: Column) -> Column:
-    """Number of rows where ``condition`` is true; 0 when none."""
-    return F.count_if(condition)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (anomalies, approx, bots, explore, forecast, growth, pipeline,
                            quality, sales, synthetic)
-from shoplens.session import run_dir
+from shoplens.session import job_dir
 from shoplens.streaming import jobs as streams
+from shoplens.sources.csv import is_written
 from shoplens.sources.landing import SHOP_TABLES, Shop
 from shoplens.sources.tables import Lake
 
@@ -265,7 +266,7 @@ def validate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = run_dir(spark, "quarantine")
+    target = job_dir(spark, "quarantine", data_dir)
     return quality.quarantine_invalid_rows(_tables(spark, data_dir, SHOP_TABLES), target)
 
 
@@ -290,61 +291,68 @@ def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- pipeline
 
+DATABASE = "shop"
+
+
+def _lake(spark: SparkSession, data_dir: str) -> Lake:
+    """The tables of the latest refresh, which SQL reaches as ``shop.<table>``."""
+    return Lake(spark, job_dir(spark, "lake", data_dir), DATABASE)
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake(spark, run_dir(spark, "lake"))
-    return pipeline.ingest_bronze(_tables(spark, data_dir, SHOP_TABLES), lake)
+    return pipeline.ingest_bronze(_tables(spark, data_dir, SHOP_TABLES), _lake(spark, data_dir))
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake(spark, run_dir(spark, "lake"))
-    return pipeline.refresh_silver(_tables(spark, data_dir, SHOP_TABLES), lake)
+    return pipeline.refresh_silver(_tables(spark, data_dir, SHOP_TABLES), _lake(spark, data_dir))
 
 
 def export_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
-    return pipeline.export_landing_csv(tables, run_dir(spark, "landing"))
+    return pipeline.export_landing_csv(tables, job_dir(spark, "landing", data_dir))
 
 
 def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    landing_dir = run_dir(spark, "landing")
-    tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
-    pipeline.export_landing_csv(tables, landing_dir)
+    """Audits the CSV landing area; it is exported first if it was never written."""
+    landing_dir = job_dir(spark, "landing", data_dir)
+    if not all(is_written(spark, f"{landing_dir}/{name}") for name in pipeline.EXPORTED_TABLES):
+        export_landing_csv(spark, data_dir)
     return pipeline.audit_landed_csv(spark, landing_dir)
 
 
 # --------------------------------------------------------------------------- streaming
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
+    base = job_dir(spark, job, data_dir)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver_dir, checkpoint = _stream_dirs(spark, "incremental_refresh")
+    silver_dir, checkpoint = _stream_dirs(spark, "incremental_refresh", data_dir)
     streams.incremental_refresh(spark, data_dir, silver_dir, checkpoint)
     return streams.refresh_report(spark, data_dir, silver_dir)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    output, checkpoint = _stream_dirs(spark, "stream_monthly_sales")
+    output, checkpoint = _stream_dirs(spark, "stream_monthly_sales", data_dir)
     streams.monthly_sales_stream(spark, data_dir, output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    output, checkpoint = _stream_dirs(spark, "stream_daily_event_counts")
+    output, checkpoint = _stream_dirs(spark, "stream_daily_event_counts", data_dir)
     streams.daily_event_counts_stream(spark, data_dir, output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_cart_bot_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    output, checkpoint = _stream_dirs(spark, "stream_cart_bot_watch")
+    output, checkpoint = _stream_dirs(spark, "stream_cart_bot_watch", data_dir)
     streams.cart_bot_watch_stream(spark, data_dir, output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    output, checkpoint = _stream_dirs(spark, "stream_dedupe_events")
+    output, checkpoint = _stream_dirs(spark, "stream_dedupe_events", data_dir)
     streams.dedupe_events(spark, data_dir, output, checkpoint)
     return spark.read.parquet(output)
 
@@ -352,8 +360,11 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- anomalies, synthetic, forecasts
 
 def inject_order_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = _shop(spark, data_dir)
-    return anomalies.inject_order_drop(shop.orders, shop.users, shop.order_lines)[0]
+    """Writes the remaining orders and their lines, and returns the orders."""
+    shop, lake = _shop(spark, data_dir), Lake(spark, job_dir(spark, "order_drop", data_dir))
+    orders, lines = anomalies.inject_order_drop(shop.orders, shop.users, shop.order_lines)
+    lake.overwrite(lines, "shop_order_lines")
+    return lake.overwrite(orders, "shop_orders")
 
 
 def inject_cancel_spike(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,18 +376,30 @@ def inject_funnel_break(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_cart_bots(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = _shop(spark, data_dir)
-    return anomalies.inject_cart_bots(shop.users, shop.events, shop.products)[1]
-
-
-def generate_test_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic shop as large as the landing one, summarised with its invariant checks."""
-    shop = _shop(spark, data_dir)
-    n_users = shop.users.select("user_id").distinct().count()
-    n_orders = shop.orders.select("order_id").distinct().count()
-    n_events = shop.events.select("session_id").distinct().count()
-    generated = synthetic.generate_test_shop(spark, shop.products, n_users, n_orders, n_events)
-    return synthetic.shop_summary(generated)
+    """Writes the members with the ring's profiles and the events, and returns the events."""
+    shop, lake = _shop(spark, data_dir), Lake(spark, job_dir(spark, "cart_bots", data_dir))
+    users, events = anomalies.inject_cart_bots(shop.users, shop.events, shop.products)
+    lake.overwrite(users, "shop_users")
+    return lake.overwrite(events, "shop_events")
+
+
+def generate_test_shop(spark: SparkSession, data_dir: str, scale: float = 1.0) -> DataFrame:
+    """Writes a synthetic shop ``scale`` times as large as the landed one; returns its summary.
+
+    Categories, price ranges and prefectures are those of the landed tables.
+    """
+    landed, lake = _shop(spark, data_dir), Lake(spark, job_dir(spark, "test_shop", data_dir))
+
+    def size(table: DataFrame) -> int:
+        return max(1, int(scale * table.count()))
+
+    products = lake.overwrite(
+        synthetic.generate_catalog(spark, landed.products, size(landed.products)), "shop_products")
+    prefectures = [r[0] for r in landed.users.select("prefecture").na.drop().distinct()
+                   .orderBy("prefecture").collect()]
+    shop = synthetic.generate_test_shop(spark, products, prefectures, size(landed.users),
+                                        size(landed.orders), size(landed.events))
+    return synthetic.shop_summary(synthetic.write_shop(shop, lake))
 
 
 def change_points(spark: SparkSession, data_dir: str) -> DataFrame:

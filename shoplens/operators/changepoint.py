@@ -30,7 +30,7 @@ def best_split(series: DataFrame, segment: str, period: str, value: str,
     """Per segment with at least ``2 * min_size`` periods, its best single split.
 
     Output: segment, onset (first period of the after part), before_avg, after_avg, score.
-    Ties go to the earliest split.
+    Ties go to the earliest split; scores that differ only by rounding are ties.
     """
     ordered = Window.partitionBy(segment).orderBy(period)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -50,8 +50,12 @@ def best_split(series: DataFrame, segment: str, period: str, value: str,
               .withColumn("after_avg", mean2.cast("double"))
               .withColumn("score", (n1 * n2 / (n1 + n2)).cast("double")
                           * F.pow(F.col("after_avg") - F.col("before_avg"), 2)))
-    best = Window.partitionBy(segment).orderBy(F.desc("score"), F.asc("_k"))
-    return (scored.withColumn("_rank", F.row_number().over(best))
+    top = F.max("score").over(Window.partitionBy(segment))
+    scale = F.max(F.pow(F.col("_total") / F.col("_n"), 2)).over(Window.partitionBy(segment))
+    best = Window.partitionBy(segment).orderBy(F.asc("_k"))
+    return (scored.withColumn("_top", top).withColumn("_scale", scale)
+            .where(F.col("score") >= F.col("_top") * (1 - 1e-12) - F.col("_scale") * 1e-24)
+            .withColumn("_rank", F.row_number().over(best))
             .where(F.col("_rank") == 1)
             .select(segment, F.col("_onset").alias("onset"), "before_avg", "after_avg", "score"))
 
@@ -71,22 +75,20 @@ def noise_variance(values: np.ndarray) -> float:
 def _split_series(values: np.ndarray, min_size: int, threshold: float, lo: int, hi: int,
                   found: list) -> None:
     """Binary segmentation over values[lo:hi]: split at the best point while the score
-    exceeds ``threshold``."""
+    exceeds ``threshold``. Adds (place, score) to ``found``."""
     part = values[lo:hi]
     n = len(part)
     if n < 2 * min_size:
         return
     prefix = np.cumsum(part)
-    total = prefix[-1]
     k = np.arange(min_size, n - min_size + 1)
-    mean1 = prefix[k - 1] / k
-    mean2 = (total - prefix[k - 1]) / (n - k)
-    scores = k * (n - k) / n * (mean2 - mean1) ** 2
-    best = int(np.argmax(scores))
+    means = prefix[k - 1] / k, (prefix[-1] - prefix[k - 1]) / (n - k)
+    scores = k * (n - k) / n * (means[1] - means[0]) ** 2
+    best = int(np.argmax(scores >= scores.max() * (1 - 1e-12)))
     if not scores[best] > threshold:
         return
     cut = lo + int(k[best])
-    found.append((cut, float(scores[best]), float(mean1[best]), float(mean2[best])))
+    found.append((cut, float(scores[best])))
     _split_series(values, min_size, threshold, lo, cut, found)
     _split_series(values, min_size, threshold, cut, hi, found)
 
@@ -101,25 +103,28 @@ CHANGE_POINT_SCHEMA = StructType([
 
 def split_recursively(series: DataFrame, min_size: int = 3,
                       penalty: float = 3.0) -> DataFrame:
-    """Every change point per (metric, dimension, segment) series of (ym, value) rows.
+    """Every change point per (metric, dimension, segment) series of (ym, value, noise) rows.
 
     A split is kept while its score (the drop in the sum of squares) exceeds
-    ``penalty * sigma^2 * ln(n)``, sigma^2 being the series' robust noise variance and n
-    its length -- a BIC-like rule. Each group is one segment's monthly series, so the
-    pandas work per group is bounded by the number of months.
+    ``penalty * sigma^2 * ln(n)``, n being the series' length and sigma^2 its robust noise
+    variance or, if larger, the mean of its ``noise`` column -- a BIC-like rule. Levels are the
+    means of the final regimes on either side. Each group is one segment's monthly series, so
+    the pandas work per group is bounded by the number of months.
     """
     def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ym")
         values = pdf["value"].to_numpy(dtype=float)
         months = pdf["ym"].tolist()
         found: list = []
-        threshold = penalty * noise_variance(values) * np.log(max(len(values), 2))
-        _split_series(values, min_size, threshold, 0, len(values), found)
-        found.sort(key=lambda f: -f[1])
+        noise = max(noise_variance(values), float(pdf["noise"].mean()))
+        _split_series(values, min_size, penalty * noise * np.log(max(len(values), 2)), 0,
+                      len(values), found)
+        cuts = [0, *sorted(cut for cut, _ in found), len(values)]
+        levels = {cut: (values[before:cut].mean(), values[cut:after].mean())
+                  for before, cut, after in zip(cuts, cuts[1:], cuts[2:])}
+        found.sort(key=lambda f: (-f[1], f[0]))
         rows = [(pdf["metric"].iloc[0], pdf["dimension"].iloc[0], pdf["segment"].iloc[0],
-                 months[cut], before,
-                 after, score, i + 1)
-                for i, (cut, score, before, after) in enumerate(found)]
+                 months[cut], *levels[cut], score, i + 1) for i, (cut, score) in enumerate(found)]
         return pd.DataFrame(rows, columns=[f.name for f in CHANGE_POINT_SCHEMA.fields])
 
     return series.groupBy("metric", "dimension", "segment").applyInPandas(

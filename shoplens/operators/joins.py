@@ -21,30 +21,32 @@ def find_hot_keys(df: DataFrame, key: str, hot_share: float = 0.01,
 
     At most ``1 / hot_share`` keys can qualify, so the list returned to the driver is
     bounded whatever the data size. The sample only steers the plan; no row is dropped.
+    Pass a plain scan: sampling the result of a shuffle would run that shuffle first.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
                                                                  seed=seed)
     counts = sample.groupBy(key).agg(F.count("*").alias("_n"))
     total = sample.agg(F.count("*").alias("_total"))
     hot = counts.where(F.col("_n") >= F.lit(hot_share) * total.scalar())
-    limit = int(1 / hot_share) + 1
-    return [row[0] for row in hot.limit(limit).collect()]
+    return [row[0] for row in hot.collect()]
 
 
-def join_hot_keys_apart(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                        hot_keys: list | None = None, hot_share: float = 0.01) -> DataFrame:
+def join_hot_keys_apart(fact: DataFrame, dim: DataFrame, key: str, hot_keys: list,
+                        how: str = "inner") -> DataFrame:
     """``fact.join(dim, key, how)`` with the rows of hot keys joined by broadcast.
 
-    ``dim`` must hold at most one row per key (a dimension table after de-duplication),
-    so its rows for the hot keys number at most ``len(hot_keys)``. ``how`` is ``inner``
-    or ``left``.
+    ``hot_keys`` comes from ``find_hot_keys``. ``dim`` must hold at most one row per key (a
+    dimension table after de-duplication), so its rows for the hot keys number at most
+    ``len(hot_keys)``. Rows with a NULL key match nothing and pass by the shuffle.
+    ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = find_hot_keys(fact, key, hot_share) if hot_keys is None else list(hot_keys)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_rows = fact.where(F.col(key).isNull() | ~is_hot).join(dim.where(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    is_hot = F.col(key).isin(hot_keys) if hot_keys else F.lit(False)
+    out = fact.where(F.col(key).isNotNull() & ~is_hot).join(dim.where(~is_hot), key, how)
+    if hot_keys:
+        out = out.unionByName(fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how))
+    if how == "left":
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != key]
+        out = out.unionByName(fact.where(F.col(key).isNull()).select("*", *missing))
+    return out

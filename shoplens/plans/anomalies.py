@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.functions import parse_date, uniform_draw
 from shoplens.operators.dedupe import distinct_rows
+from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 
 ORDER_COLUMNS = ["order_id", "user_id", "order_date", "status", "total_amount", "channel",
                  "category"]
@@ -35,7 +36,8 @@ def inject_order_drop(orders: DataFrame, users: DataFrame, lines: DataFrame | No
                       .where(F.col("user_id").isNotNull()).distinct())
     candidates = o.where((parse_date("order_date") >= F.to_date(F.lit(since)))
                          & (uniform_draw(seed, "order_drop", "order_id") < F.lit(p)))
-    removed = candidates.join(region_members, "user_id", "left_semi").select("order_id")
+    removed = join_hot_keys_apart(candidates, region_members, "user_id",
+                                  find_hot_keys(orders, "user_id"), "left_semi").select("order_id")
     kept = o.join(removed, "order_id", "left_anti").select(*ORDER_COLUMNS)
     kept_lines = None
     if lines is not None:

@@ -2,21 +2,17 @@
 
     approx_active_users_by_month   HyperLogLog distinct members per month
     approx_session_outliers        activity outliers against an approximate median
-    approx_top_products            heavy hitters from mergeable Misra-Gries summaries
+    approx_top_products            best sellers, whose sums are small enough to be exact
     sample_events                  a keyed Bernoulli sample, stable across reruns
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.functions import uniform_draw, year_month
 from shoplens.operators.dedupe import distinct_rows
-from shoplens.operators.ranking import top_k
+from shoplens.plans.growth import top_products
 
 
 def approx_active_users_by_month(events: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -47,58 +43,13 @@ def approx_session_outliers(events: DataFrame, factor: float = 3,
             .withColumn("median_sessions", median))
 
 
-_SUMMARY = StructType([StructField("product_id", LongType()),
-                       StructField("units", LongType()),
-                       StructField("_seen", LongType())])
-
+def approx_top_products(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling catalog products by units, for very many order lines.
 
-def _misra_gries(capacity: int):
-    """Per partition: a weighted Misra-Gries summary of (product_id, quantity) rows.
-
-    Keeps at most ``capacity`` counters. Each kept counter undercounts its product by at
-    most W / (capacity + 1), W being the partition's total weight; products not kept have
-    true weight at most that bound. Also emits the partition weight as ``_seen``.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
-        seen = 0
-        for batch in batches:
-            grouped = batch.groupby("product_id")["quantity"].sum()
-            for pid, qty in grouped.items():
-                qty = int(qty)
-                seen += qty
-                counters[pid] = counters.get(pid, 0) + qty
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from all and drop non-positive.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        rows = [(int(k), int(v), 0) for k, v in counters.items()]
-        rows.append((-1, 0, seen))
-        yield pd.DataFrame(rows, columns=["product_id", "units", "_seen"])
-
-    return summarise
-
-
-def approx_top_products(lines: DataFrame, products: DataFrame, k: int = 10,
-                        capacity: int = 2000) -> DataFrame:
-    """Approximately the ``k`` best-selling catalog products by units, in one pass.
-
-    Each partition of distinct catalog lines keeps a Misra-Gries summary with
-    ``capacity`` counters; summaries add up (the merge of such summaries keeps the
-    error bound), so the total undercount of any product is at most U / (capacity + 1)
-    for U units overall -- under 0.1% of U with the default capacity.
+    The sums need one number per product, no more than a sketch would, so they are exact.
     -> product_id, product_name, category, total_quantity
     """
-    li = distinct_rows(lines, "item_id", "product_id", "quantity").join(
-        products.select("product_id"), "product_id", "left_semi")
-    summaries = li.select("product_id", "quantity").mapInPandas(_misra_gries(capacity),
-                                                                _SUMMARY)
-    merged = (summaries.where(F.col("product_id") >= 0).groupBy("product_id")
-              .agg(F.sum("units").alias("total_quantity")))
-    catalog = products.select("product_id", "product_name", "category")
-    return top_k(merged.join(catalog, "product_id"), k, F.desc("total_quantity"),
-                 F.asc("product_id")).select("product_id", "product_name", "category",
-                                             "total_quantity")
+    return top_products(lines, products, k)
 
 
 def sample_events(events: DataFrame, p: float = 0.01, seed: int = 42) -> DataFrame:

@@ -40,35 +40,25 @@ def sketch_input(df: DataFrame, c: str):
     return F.col(c) if kind in ("int", "bigint", "string", "binary") else F.col(c).cast("string")
 
 
-def _column_profile(name: str, df: DataFrame, approximate: bool = False,
-                    lg_k: int = 14) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_filled{i}"))
-        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_k))
-                    if approximate else F.count_distinct(F.col(c)))
-        aggs.append(distinct.alias(f"_distinct{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `_filled{i}`, `_distinct{i}`" for i, c in enumerate(cols))
-    return wide.selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(cols)}, {stack}) AS (column_name, _filled, distinct_count)",
-        "_rows AS row_count").select(
-        "table_name", "column_name", "row_count",
-        (F.col("row_count") - F.col("_filled")).alias("null_count"),
-        F.col("distinct_count").cast("long").alias("distinct_count"))
-
-
 def profile_table(tables: dict[str, DataFrame]) -> DataFrame:
     """Row, NULL and exact distinct counts for every column of every given table.
 
+    Each column is grouped by itself: its scan reads that column alone, and copies of a value
+    are merged before anything shuffles.
     -> table_name, column_name, row_count, null_count, distinct_count
     """
-    parts = [_column_profile(name, df) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for name, df in tables.items():
+        for c in df.columns:
+            values = df.groupBy(F.col(c).alias("_value")).agg(F.count("*").alias("_n"))
+            part = values.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0))
+                .alias("null_count"),
+                F.count("_value").alias("distinct_count")).select(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "row_count",
+                "null_count", "distinct_count")
+            out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -88,38 +78,30 @@ def profile_table_sql(tables: list[str]) -> str:
 PROFILE_TABLE_SQL = profile_table_sql(PROFILED_TABLES)
 
 
-def approx_profile_table(tables: dict[str, DataFrame], lg_k: int = 14,
-                         exact_below: int = 1000) -> DataFrame:
+def approx_profile_table(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """As ``profile_table`` but distinct counts come from HyperLogLog sketches.
 
-    Sketches (``hll_sketch_agg`` with 2^lg_k buckets, about 0.8% standard error at 14)
-    merge per partition, so each table is one pass with bounded memory per column. Columns whose estimate falls below ``exact_below`` are recounted exactly in a
-    second pass over just those columns: a hash aggregate over few groups is cheap, and
-    small counts come out exact. Only the names of those columns (one row per column at
-    most) reach the driver.
+    Sketches (``hll_sketch_agg`` with 2^lg_k buckets, about 0.8% standard error at 14) merge
+    per partition, so each table is one pass with bounded memory per column. Small counts
+    come out exact.
     """
-    rough = None
-    for name, df in tables.items():
-        part = _column_profile(name, df, approximate=True, lg_k=lg_k)
-        rough = part if rough is None else rough.unionByName(part)
-    small = rough.where(F.col("distinct_count") < exact_below).select(
-        "table_name", "column_name").collect()
-    exact = None
+    out = None
     for name, df in tables.items():
-        cols = [r.column_name for r in small if r.table_name == name]
-        if not cols:
-            continue
-        counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols])
-        stack = ", ".join(f"'{c}', `{c}`" for c in cols)
-        part = counts.selectExpr(f"'{name}' AS table_name",
-                                 f"stack({len(cols)}, {stack}) AS (column_name, _exact)")
-        exact = part if exact is None else exact.unionByName(part)
-    if exact is None:
-        return rough
-    return (rough.join(exact, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name", "row_count", "null_count",
-                    F.coalesce(F.col("_exact").cast("long"), F.col("distinct_count"))
-                    .alias("distinct_count")))
+        aggs = [F.count("*").alias("_rows")]
+        for i, c in enumerate(df.columns):
+            aggs += [F.count(F.col(c)).alias(f"_filled{i}"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_k))
+                     .alias(f"_distinct{i}")]
+        stack = ", ".join(f"'{c}', `_filled{i}`, `_distinct{i}`" for i, c in enumerate(df.columns))
+        part = df.agg(*aggs).selectExpr(
+            f"'{name}' AS table_name",
+            f"stack({len(df.columns)}, {stack}) AS (column_name, _filled, distinct_count)",
+            "_rows AS row_count").select(
+            "table_name", "column_name", "row_count",
+            (F.col("row_count") - F.col("_filled")).alias("null_count"),
+            F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def value_domains(tables: dict[str, DataFrame],

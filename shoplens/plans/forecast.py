@@ -12,29 +12,21 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens.functions import month_index, year_month
 from shoplens.operators.dedupe import distinct_rows
-from shoplens.plans.sales import _month_range
+from shoplens.plans.sales import with_every_month
 
 
-def monthly_completed_sales(orders: DataFrame, start: str = "2024-01",
-                            end: str = "2025-12") -> DataFrame:
-    """Completed sales per (category, channel, month) over a dense month grid.
+def monthly_completed_sales(orders: DataFrame) -> DataFrame:
+    """Completed sales per (category, channel, month), from the first to the last month sold.
 
     -> category, channel, ym, t (month number), sales
     """
     o = distinct_rows(orders.where(F.col("status") == "completed"), "order_id", "category",
                       "channel", year_month("order_date").alias("ym"), "total_amount")
-    o = o.where(F.col("ym").between(start, end))
-    sums = o.groupBy("category", "channel", "ym").agg(F.sum("total_amount").alias("sales"))
-    months = F.array(*[F.lit(m) for m in _month_range(start, end)])
-    grid = (sums.select("category", "channel").distinct()
-            .select("category", "channel", F.explode(months).alias("ym")).alias("g"))
-    joined = grid.join(sums.alias("s"), (F.col("g.ym") == F.col("s.ym"))
-                       & F.col("g.category").eqNullSafe(F.col("s.category"))
-                       & F.col("g.channel").eqNullSafe(F.col("s.channel")), "left")
-    return joined.select(F.col("g.category").alias("category"),
-                         F.col("g.channel").alias("channel"), F.col("g.ym").alias("ym"),
-                         month_index(F.col("g.ym")).alias("t"),
-                         F.coalesce(F.col("s.sales"), F.lit(0)).cast("double").alias("sales"))
+    sums = (o.where(F.col("ym").isNotNull()).groupBy("category", "channel", "ym")
+            .agg(F.sum("total_amount").alias("sales")))
+    grid = with_every_month(sums, "category", "channel")
+    return grid.select("category", "channel", "ym", month_index("ym").alias("t"),
+                       F.coalesce("sales", F.lit(0)).cast("double").alias("sales"))
 
 
 def fit_trends(series: DataFrame) -> DataFrame:
@@ -45,13 +37,12 @@ def fit_trends(series: DataFrame) -> DataFrame:
         F.count("*").alias("months"), F.max("t").alias("last_t"))
 
 
-def sales_forecast(orders: DataFrame, horizon: int = 6, start: str = "2024-01",
-                   end: str = "2025-12") -> DataFrame:
-    """Trend forecast of completed sales for the ``horizon`` months after ``end``.
+def sales_forecast(orders: DataFrame, horizon: int = 6) -> DataFrame:
+    """Trend forecast of completed sales for the ``horizon`` months after the last one sold.
 
     -> category, channel, ym, forecast_sales (never below 0), trend_per_month
     """
-    fits = fit_trends(monthly_completed_sales(orders, start, end))
+    fits = fit_trends(monthly_completed_sales(orders))
     ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     t = F.col("last_t") + F.col("h")
     ym = F.format_string("%04d-%02d", F.floor(t / 12).cast("int"), (t % 12 + 1).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shoplens.functions import age_group, month_index, parse_date, percent, year_month
 from shoplens.operators.dedupe import distinct_rows
 from shoplens.operators.ranking import sort_small
-from shoplens.operators.joins import join_hot_keys_apart
+from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 from shoplens.operators.ranking import top_k
 from shoplens.operators.traits import cohort_traits
 
@@ -439,7 +439,8 @@ def enrich_sessions(events: DataFrame, users: DataFrame, products: DataFrame,
                       "channel", parse_date("session_date").alias("session_date"))
     members = distinct_rows(users, "user_id", "age", "gender", "prefecture")
     catalog = products.select("product_id", "product_name", "price")
-    joined = join_hot_keys_apart(e, members, "user_id", "inner", hot_keys=hot_keys)
+    hot = find_hot_keys(events, "user_id") if hot_keys is None else hot_keys
+    joined = join_hot_keys_apart(e, members, "user_id", hot)
     return (joined.join(catalog, "product_id")
             .select("session_id", "user_id", "product_id", "category", "event_type", "channel",
                     "session_date", F.date_format("session_date", "yyyy-MM").alias("ym"),

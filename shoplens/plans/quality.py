@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.functions import parse_date
 from shoplens.operators.dedupe import distinct_rows
-from shoplens.operators.joins import join_hot_keys_apart
+from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 
 STATUSES = ["completed", "cancelled", "returned"]
 CHANNELS = ["web", "mobile", "app"]
@@ -157,8 +157,8 @@ def verdicts(tables: dict[str, DataFrame], name: str) -> DataFrame:
     rows = distinct_rows(tables[name])
     for ref, parent, pkey in refs:
         parents = _parent_keys(tables, parent, pkey, ref)
-        rows = (join_hot_keys_apart(rows, parents, ref, "left") if parent == "shop_users"
-                else rows.join(parents, ref, "left"))
+        rows = (join_hot_keys_apart(rows, parents, ref, find_hot_keys(tables[name], ref), "left")
+                if parent == "shop_users" else rows.join(parents, ref, "left"))
     orphan = reduce(lambda a, b: a | b,
                     [F.col(r).isNotNull() & F.col(f"_has_{r}").isNull() for r, _, _ in refs],
                     F.lit(False))

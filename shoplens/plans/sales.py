@@ -46,9 +46,23 @@ def _month_range(start: str, end: str) -> list[str]:
     return out
 
 
-def _previous_month(ym: str) -> str:
-    y, m = int(ym[:4]), int(ym[5:7])
-    return f"{y - 1:04d}-12" if m == 1 else f"{y:04d}-{m - 1:02d}"
+def with_every_month(monthly: DataFrame, *segment: str) -> DataFrame:
+    """``monthly`` with a row for each segment and each month of the data's own range.
+
+    Months run from the first to the last ``ym`` of any segment; added rows have NULL values.
+    """
+    bounds = monthly.agg(F.to_date(F.min("ym"), "yyyy-MM").alias("first"),
+                         F.to_date(F.max("ym"), "yyyy-MM").alias("last"))
+    months = bounds.select(F.sequence("first", "last", F.expr("interval 1 month")).alias("m"))
+    grid = monthly.select(*[F.col(c).alias(f"_{c}") for c in segment]).distinct().select(
+        "*", F.explode(months.scalar()).alias("_month")).withColumn(
+        "_ym", F.date_format("_month", "yyyy-MM"))
+    same = F.col("_ym") == F.col("ym")
+    for c in segment:
+        same = same & F.col(f"_{c}").eqNullSafe(F.col(c))
+    values = [c for c in monthly.columns if c not in (*segment, "ym")]
+    return grid.join(monthly, same, "left").select(
+        *[F.col(f"_{c}").alias(c) for c in segment], F.col("_ym").alias("ym"), *values)
 
 
 # --------------------------------------------------------------------------- monthly series
@@ -230,7 +244,10 @@ def order_cube(orders: DataFrame, users: DataFrame) -> DataFrame:
     per_buyer = o.groupBy("user_id", "category", "channel", "status").agg(
         F.count("*").alias("_n"), F.sum("total_amount").alias("_amount"))
     with_region = per_buyer.join(_members(users, "prefecture"), "user_id", "left")
-    return (with_region.cube("category", "channel", "prefecture", "status")
+    # The cube multiplies its input by 16, so it gets one row per combination of values.
+    cells = with_region.groupBy("category", "channel", "prefecture", "status").agg(
+        F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount"))
+    return (cells.cube("category", "channel", "prefecture", "status")
             .agg(F.grouping_id().alias("grouping_id"), F.sum("_n").alias("order_count"),
                  F.sum("_amount").alias("amount"))
             .select("category", "channel", "prefecture", "status",
@@ -626,17 +643,16 @@ GROUP BY u.cohort_ym, o.ym
 
 # ------------------------------------------------------------------------ change points
 
-def segment_month_series(orders: DataFrame, users: DataFrame, start: str = "2024-01",
-                         end: str = "2025-12") -> DataFrame:
+def segment_month_series(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Monthly series per segment of channel, buyer prefecture and category.
 
     Metrics: ``orders`` (every status, empty months as 0) and ``cancel_rate``
-    (cancelled share in percent; months without orders are skipped).
-    -> metric, dimension, segment, ym, value
+    (cancelled share in percent; months without orders are skipped). ``noise`` is the variance
+    that counting alone gives a value.
+    -> metric, dimension, segment, ym, value, noise
     """
     o = distinct_rows(orders, "order_id", "user_id", _ym(), "channel", "category", "status")
-    o = o.where(F.col("ym").between(start, end))
-    per_buyer = o.groupBy("user_id", "ym", "channel", "category").agg(
+    per_buyer = o.where(F.col("ym").isNotNull()).groupBy("user_id", "ym", "channel", "category").agg(
         F.count("*").alias("_n"), F.count_if(_is("status", CANCELLED)).alias("_c"))
     wide = per_buyer.join(_members(users, "prefecture"), "user_id", "left")
     out = None
@@ -645,21 +661,15 @@ def segment_month_series(orders: DataFrame, users: DataFrame, start: str = "2024
                 .agg(F.sum("_n").alias("_n"), F.sum("_c").alias("_c"))
                 .withColumn("dimension", F.lit(dim)))
         out = part if out is None else out.unionByName(part)
-    months = F.array(*[F.lit(m) for m in _month_range(start, end)])
-    grid = (out.select("dimension", "segment").distinct()
-            .select("dimension", "segment", F.explode(months).alias("ym")).alias("g"))
-    filled = grid.join(out.alias("c"), (F.col("g.ym") == F.col("c.ym"))
-                       & (F.col("g.dimension") == F.col("c.dimension"))
-                       & F.col("g.segment").eqNullSafe(F.col("c.segment")), "left")
-    base = filled.select(F.col("g.dimension").alias("dimension"),
-                         F.col("g.segment").alias("segment"), F.col("g.ym").alias("ym"),
-                         F.coalesce(F.col("c._n"), F.lit(0)).alias("_n"),
-                         F.col("c._c").alias("_c"))
+    base = with_every_month(out, "dimension", "segment").withColumn("_n", F.coalesce("_n", F.lit(0)))
     counts = base.select(F.lit("orders").alias("metric"), "dimension", "segment", "ym",
-                         F.col("_n").cast("double").alias("value"))
+                         F.col("_n").cast("double").alias("value"),
+                         F.greatest("_n", F.lit(1)).cast("double").alias("noise"))
+    share = (F.col("_c") + 1) / (F.col("_n") + 2)
     rates = base.where(F.col("_n") > 0).select(
         F.lit("cancel_rate").alias("metric"), "dimension", "segment", "ym",
-        (F.col("_c") * 100.0 / F.col("_n")).cast("double").alias("value"))
+        (F.col("_c") * 100.0 / F.col("_n")).cast("double").alias("value"),
+        (10000 * share * (1 - share) / F.col("_n")).cast("double").alias("noise"))
     return counts.unionByName(rates)
 
 
@@ -667,8 +677,8 @@ def change_points(orders: DataFrame, users: DataFrame, min_months: int = 3,
                   penalty: float = 3.0) -> DataFrame:
     """All regime changes per segment's monthly series, by binary segmentation.
 
-    A split is kept when its score beats ``penalty`` times the series' noise variance
-    times ln(months); each part is split again until no split pays or a part is shorter
+    A split is kept when its score beats ``penalty`` times the series' noise variance, at least
+    that of counting, times ln(months); each part is split again until no split pays or a part is shorter
     than ``2 * min_months``.
     -> metric, dimension, segment, change_ym, level_before, level_after, score, rank
     """

@@ -18,16 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shoplens.functions import uniform_draw
+from shoplens.sources.tables import Lake
 
 CHANNELS = ["web", "mobile", "app"]
 STATUS_WEIGHTS = [("completed", 4), ("cancelled", 1), ("returned", 1)]
 EVENT_WEIGHTS = [("view", 40), ("add_to_cart", 25), ("purchase", 20), ("abandon", 15)]
 GENDERS = ["M", "F"]
-# Prefectures drawn for synthetic members: ten of the most populous.
-PREFECTURES = ["東京都", "大阪府", "神奈川県", "愛知県", "埼玉県", "千葉県", "福岡県", "北海道",
-               "兵庫県", "京都府"]
 FIRST_DAY, DAYS = "2024-01-01", 731
-SIGNUP_FIRST_DAY, SIGNUP_DAYS = "2023-01-01", 701
+#: Members signed up in the two years before the shop's first day.
+SIGNUP_DAYS = 730
 
 
 @dataclass(frozen=True)
@@ -58,8 +57,31 @@ def _int_between(u: Column, lo: int, hi: int) -> Column:
     return (F.lit(lo) + F.floor(u * (hi - lo + 1))).cast("int")
 
 
-def generate_test_shop(spark: SparkSession, products: DataFrame, n_users: int,
-                       n_orders: int, n_events: int, seed: int = 42) -> TestShop:
+def generate_catalog(spark: SparkSession, landed: DataFrame, n_products: int,
+                     seed: int = 42) -> DataFrame:
+    """A catalog of ``n_products`` in the categories and price ranges of a landed one.
+
+    Ids run from 1 and take the categories in turn. Prices are whole hundreds; the cost is 50
+    to 80 percent of the price. -> product_id, product_name, category, price, cost
+    """
+    ranges = landed.groupBy("category").agg(F.floor(F.min("price") / 100).alias("low"),
+                                            F.ceil(F.max("price") / 100).alias("high"))
+    categories = ranges.where(F.col("category").isNotNull()).orderBy("category").collect()
+    kinds = spark.createDataFrame([(i, *row) for i, row in enumerate(categories)],
+                                  "_kind long, category string, low long, high long")
+    span = F.col("high") - F.col("low") + 1
+    price = (F.col("low") + F.floor(uniform_draw(seed, "price", "product_id") * span)) * 100
+    return (spark.range(1, n_products + 1).withColumnRenamed("id", "product_id")
+            .withColumn("_kind", (F.col("product_id") - 1) % len(categories)).join(kinds, "_kind")
+            .withColumn("price", price)
+            .select("product_id", F.format_string("%s item %d", "category", "product_id")
+                    .alias("product_name"), "category", "price",
+                    F.floor(F.col("price") * (0.5 + 0.3 * uniform_draw(seed, "cost", "product_id")))
+                    .alias("cost")))
+
+
+def generate_test_shop(spark: SparkSession, products: DataFrame, prefectures: list[str],
+                       n_users: int, n_orders: int, n_events: int, seed: int = 42) -> TestShop:
     """Members, orders with lines, and events over the given catalog.
 
     Sizes are row counts; ids start at 1. Products are drawn within the order's
@@ -78,8 +100,8 @@ def generate_test_shop(spark: SparkSession, products: DataFrame, n_users: int,
         F.concat(F.lit("Member "), F.col("id").cast("string")).alias("name"),
         _int_between(uniform_draw(seed, "age", "id"), 18, 70).alias("age"),
         _pick(GENDERS, uniform_draw(seed, "gender", "id")).alias("gender"),
-        _pick(PREFECTURES, uniform_draw(seed, "prefecture", "id")).alias("prefecture"),
-        F.date_format(F.date_add(F.lit(SIGNUP_FIRST_DAY).cast("date"),
+        _pick(prefectures, uniform_draw(seed, "prefecture", "id")).alias("prefecture"),
+        F.date_format(F.date_sub(F.lit(FIRST_DAY).cast("date"),
                                  F.floor(uniform_draw(seed, "signup", "id") * SIGNUP_DAYS)
                                  .cast("int")), "yyyy-MM-dd").alias("registration_date"),
         F.concat(F.lit("member"), F.col("id").cast("string"), F.lit("@shop.example"))
@@ -134,6 +156,14 @@ def generate_test_shop(spark: SparkSession, products: DataFrame, n_users: int,
     return TestShop(users, products, orders, lines, events)
 
 
+def write_shop(shop: TestShop, lake: Lake) -> TestShop:
+    """Write the shop's tables beside its catalog, named as they land, and return scans of them."""
+    users, orders, lines, events = (
+        lake.overwrite(getattr(shop, name), f"shop_{name}")
+        for name in ("users", "orders", "order_lines", "events"))
+    return TestShop(users, shop.products, orders, lines, events)
+
+
 def shop_summary(shop: TestShop) -> DataFrame:
     """Row counts and invariant violations of a generated shop.
 
@@ -157,6 +187,7 @@ def shop_summary(shop: TestShop) -> DataFrame:
                     .where(F.col("category") != F.col("_pc")).agg(F.count("*")).scalar())
     rows = [
         ("users", shop.users, dup(shop.users, "user_id")),
+        ("products", shop.products, dup(shop.products, "product_id")),
         ("orders", shop.orders, dup(shop.orders, "order_id")
          + orphans(shop.orders, "user_id", shop.users, "user_id") + bad_totals),
         ("order_lines", shop.order_lines, dup(shop.order_lines, "item_id")

@@ -7,6 +7,7 @@ That folder is shared storage on a cluster; this module only reads the setting.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[app]
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` for one landing folder, the same in every run.
+
+    A rerun replaces the tables there, and a restarted stream finds its checkpoint.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/shoplens/{job}/{source}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"

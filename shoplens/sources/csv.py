@@ -9,6 +9,7 @@ writer never produces, so only the unquoted empty field reads as NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,15 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset was completely written at ``path``."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV dataset; with ``schema`` nothing is inferred and the round trip is exact.
 

@@ -32,9 +32,6 @@ class Lake:
             writer.save()
         return self.read(name)
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").format(self.fmt).save(self.path(name))
-
     def read(self, name: str) -> DataFrame:
         if self.database:
             self.spark.catalog.refreshTable(f"`{self.database}`.`{name}`")

@@ -20,23 +20,25 @@ from shoplens.sources.landing import LANDING
 _AVAILABLE_NOW = {"availableNow": True}
 
 
-def landing_glob(name: str) -> str:
-    """File-name pattern of a table's landing files: the first load and later arrivals."""
-    return f"{{{name}.parquet,{name}-*.parquet}}"
+def landing_files(landing_dir: str, name: str) -> str:
+    """Path pattern of a table's landing data: the first load and later arrivals.
+
+    Each may be one Parquet file or a folder of part files.
+    """
+    return f"{landing_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over landing table ``name`` with its declared schema.
 
-    The landing folder is flat: a table lands as ``<name>.parquet`` and later arrivals as
-    ``<name>-<batch>.parquet``. Files are taken oldest first.
+    A table lands as ``<name>.parquet`` and later arrivals as ``<name>-<batch>.parquet``.
+    Files are taken oldest first.
     """
-    reader = (spark.readStream.schema(LANDING[name].schema)
-              .option("pathGlobFilter", landing_glob(name)))
+    reader = spark.readStream.schema(LANDING[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_files(landing_dir, name))
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -107,8 +109,7 @@ def refresh_report(spark: SparkSession, landing_dir: str, silver_dir: str) -> Da
         key = LANDING[name].key
         silver_name = LAYERS[name][1]
         rows = spark.read.parquet(f"{silver_dir}/{silver_name}").agg(F.count("*").alias("r"))
-        ids = (spark.read.schema(LANDING[name].schema)
-               .option("pathGlobFilter", landing_glob(name)).parquet(landing_dir)
+        ids = (spark.read.schema(LANDING[name].schema).parquet(landing_files(landing_dir, name))
                .select(key).distinct().agg(F.count("*").alias("d")))
         part = rows.select(F.lit(silver_name).alias("table_name"), F.col("r").alias("rows"),
                            ids.scalar().alias("distinct_ids"))
@@ -177,7 +178,9 @@ def cart_bot_watch_stream(spark: SparkSession, landing_dir: str, output_dir: str
         *[F.count_if(F.col("event_type") == t).alias(n) for t, n in FUNNEL_TYPES])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        flag_cart_bots(batch, factor, min_pct).write.mode("overwrite").parquet(output_dir)
+        members = batch.persist()  # the rule reads the activity twice
+        flag_cart_bots(members, factor, min_pct).write.mode("overwrite").parquet(output_dir)
+        members.unpersist()
 
     query = (activity.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)

@@ -9,10 +9,10 @@ from shoplens.functions import age_group, parse_date, percent, uniform_draw, yea
 def test_parse_date_is_strict(spark):
     # made-up date text covering the malformed forms seen in landing data
     texts = ["2025-03-07", "2025/03/07", "20250611", "2025-02-30", "2024-13-01", " 2025-03-07",
-             "", "n/a", None, "2025-3-7", "2024-02-29"]
+             "", "n/a", None, "2025-3-7", "2025-03-07\n", "2024-02-29"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_date("s")).collect()]
-    assert got == [datetime.date(2025, 3, 7)] + [None] * 8 + [None, datetime.date(2024, 2, 29)]
+    assert got == [datetime.date(2025, 3, 7)] + [None] * 8 + [None, None, datetime.date(2024, 2, 29)]
     ym = [r[0] for r in df.select(year_month("s")).collect()]
     assert ym[0] == "2025-03" and ym[-1] == "2024-02" and ym[1] is None
 

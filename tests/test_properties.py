@@ -1,5 +1,6 @@
 """Properties of queries without fixed output: bounds, determinism and brute-force checks."""
 
+import itertools
 import math
 
 import numpy as np
@@ -10,10 +11,11 @@ from compare import normalise
 from conftest import data_dir
 from shoplens import jobs
 from shoplens.functions import parse_date
-from shoplens.operators.changepoint import _split_series, best_split, noise_variance
-from shoplens.operators.joins import join_hot_keys_apart
+from shoplens.operators.changepoint import (_split_series, best_split, noise_variance,
+                                            split_recursively)
+from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 from shoplens.operators.median import median_of_counts
-from shoplens.plans import anomalies, approx, bots, explore, forecast, synthetic
+from shoplens.plans import anomalies, approx, bots, explore, forecast, sales, synthetic
 from shoplens.sources.landing import Shop
 
 
@@ -139,7 +141,7 @@ def test_approx_top_products_bounds(shop):
         assert exact[r.product_id] >= tenth - 0.001 * u
 
 
-def test_approx_top_products_small_capacity_keeps_bound(spark):
+def test_approx_top_products_keeps_bound(spark):
     # made-up skewed lines: a few heavy products and a long tail
     rows = [(i, 1 + i % 7 if i % 3 else 1 + i % 500, 1 + i % 2) for i in range(20000)]
     lines = spark.createDataFrame(rows, "item_id long, product_id long, quantity int")
@@ -147,9 +149,9 @@ def test_approx_top_products_small_capacity_keeps_bound(spark):
                                      "product_id long, product_name string, category string")
     exact = {r[0]: r[1] for r in lines.groupBy("product_id").agg(F.sum("quantity")).collect()}
     u = sum(exact.values())
-    got = approx.approx_top_products(lines.repartition(4), products, capacity=50).collect()
+    got = approx.approx_top_products(lines.repartition(4), products).collect()
     for r in got:
-        assert exact[r.product_id] - r.total_quantity <= u / 51 * 1.0001
+        assert abs(exact[r.product_id] - r.total_quantity) <= 0.001 * u
 
 
 def test_approx_profile_matches_small_counts_exactly(spark):
@@ -209,10 +211,53 @@ def test_split_series_finds_two_changes():
     assert len(none) <= 1
 
 
-def test_change_points_run_on_landing(spark):
-    got = jobs.change_points(spark, data_dir("sf0.01")).collect()
-    assert got
-    assert all(r.rank >= 1 and r.score >= 0 for r in got)
+def _series(spark, values, noise=0.5):
+    months = [f"{2024 + i // 12}-{i % 12 + 1:02d}" for i in range(len(values))]
+    return spark.createDataFrame(
+        [("m", "d", "s", ym, float(v), noise) for ym, v in zip(months, values)],
+        "metric string, dimension string, segment string, ym string, value double, noise double")
+
+
+def test_equal_rates_split_at_the_earliest_month(spark):
+    series = _series(spark, [100 / 3] * 12)
+    assert best_split(series, "segment", "ym", "value", 3).first().onset == "2024-04"
+
+
+def test_one_odd_month_is_no_change(spark):
+    assert split_recursively(_series(spark, [5.0] * 11 + [6.0] + [5.0] * 12)).count() == 0
+
+
+def test_levels_are_those_of_the_final_regimes(spark):
+    got = split_recursively(_series(spark, [1] * 8 + [10] * 8 + [3] * 8)).orderBy("change_ym").collect()
+    assert [(r.change_ym, r.level_before, r.level_after) for r in got] == [
+        ("2024-09", 1.0, 10.0), ("2025-05", 10.0, 3.0)]
+
+
+def test_planted_changes_are_found_at_their_months(shop):
+    spiked = anomalies.inject_cancel_spike(shop.orders, since="2025-07-01")
+    onset = {r.channel: r.onset_ym for r in sales.change_onset(spiked).collect()}
+    assert onset["mobile"] == "2025-07"
+    found = sales.change_points(spiked, shop.users).where(
+        "metric = 'cancel_rate' and segment = 'mobile' and rank = 1").first()
+    assert found.change_ym == "2025-07" and found.level_after > found.level_before + 30
+    dropped, _ = anomalies.inject_order_drop(shop.orders, shop.users, region="東京都",
+                                             since="2025-04-01", p=0.9)
+    found = sales.change_points(dropped, shop.users).where(
+        "metric = 'orders' and segment = '東京都' and rank = 1").first()
+    assert found.change_ym == "2025-04" and found.level_after < found.level_before
+
+
+def test_later_orders_move_the_forecast(spark, shop):
+    later = spark.createDataFrame([(10**12, 1, "2026-02-03", "completed", 10**7, "web", "food")],
+                                  shop.orders.schema)
+    out = forecast.sales_forecast(shop.orders.unionByName(later), horizon=1)
+    assert {r.ym for r in out.collect()} == {"2026-03"}
+    before = forecast.sales_forecast(shop.orders).where("channel = 'web' and category = 'food'")
+    after = out.where("channel = 'web' and category = 'food'")
+    assert after.first().trend_per_month > before.first().trend_per_month
+    months = {r.ym for r in sales.segment_month_series(shop.orders.unionByName(later), shop.users)
+              .select("ym").distinct().collect()}
+    assert {"2026-01", "2026-02"} <= months
 
 
 def test_forecast_matches_numpy_least_squares(shop):
@@ -231,12 +276,19 @@ def test_forecast_matches_numpy_least_squares(shop):
 
 
 def test_generated_shop_keeps_invariants(spark, shop):
-    generated = synthetic.generate_test_shop(spark, shop.products, 500, 3000, 8000, seed=3)
+    catalog = synthetic.generate_catalog(spark, shop.products, 1500)
+    assert catalog.select("product_id").distinct().count() == 1500
+    bounds = "select category, min(price) low, max(price) high from {t} group by category"
+    landed, made = (spark.sql(bounds, t=t).collect() for t in (shop.products, catalog))
+    low, high = ({r.category: r[i] for r in landed} for i in (1, 2))
+    assert all(low[r.category] - 100 < r.low and r.high < high[r.category] + 100 for r in made)
+    places = ["北海道", "東京都"]
+    generated = synthetic.generate_test_shop(spark, catalog, places, 500, 3000, 8000, seed=3)
     summary = {r.table_name: r for r in synthetic.shop_summary(generated).collect()}
     assert summary["users"].rows == 500 and summary["orders"].rows == 3000
     assert summary["events"].rows == 8000
     assert all(r.violations == 0 for r in summary.values())
-    again = synthetic.generate_test_shop(spark, shop.products.repartition(3), 500, 3000, 8000,
+    again = synthetic.generate_test_shop(spark, catalog.repartition(3), places, 500, 3000, 8000,
                                          seed=3)
     assert generated.orders.exceptAll(again.orders).count() == 0
     mix = {r[0]: r[1] for r in generated.orders.groupBy("status").count().collect()}
@@ -248,9 +300,11 @@ def test_hot_key_join_equals_plain_join(spark):
     facts = spark.createDataFrame([(i, 7 if i % 3 == 0 else i % 50, i) for i in range(3000)]
                                   + [(9999, None, 0)], "id long, k long, v long")
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(0, 40)], "k long, name string")
-    for how in ("inner", "left"):
+    hot = find_hot_keys(facts, "k", hot_share=0.05, sample_fraction=0.5)
+    assert hot == [7]
+    for how, keys in itertools.product(("inner", "left", "left_semi"), ([], hot)):
         plain = facts.join(dim, "k", how)
-        split = join_hot_keys_apart(facts, dim, "k", how, hot_share=0.05)
+        split = join_hot_keys_apart(facts, dim, "k", keys, how)
         assert normalise(plain.collect()) == normalise(split.select(*plain.columns).collect())
 
 
