@@ -8,8 +8,10 @@ That folder is shared storage on a cluster; this module only reads the setting.
 from __future__ import annotations
 
 import hashlib
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,21 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Call it before handing Spark a Python function that imports the package, so that it need
+    not be installed on the executors.
+    """
+    app = spark.sparkContext.applicationId
+    if app not in _SHIPPED:
+        package = Path(__file__).resolve().parent
+        archive = f"{tempfile.mkdtemp(prefix='shoplens-')}/shoplens"
+        spark.sparkContext.addPyFile(
+            shutil.make_archive(archive, "zip", package.parent, package.name))
+        _SHIPPED.add(app)
