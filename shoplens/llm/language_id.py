@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.work import written
+from shoplens.session import ship_package
 
 UNKNOWN = "und"
 #: The vocabulary marks the start of a word with this character.
@@ -186,6 +187,7 @@ def train(labelled: DataFrame, vocabulary: list[str], sample: int = 1000, rounds
     Texts are chosen by a hash of their content. Rows without a text or a language are not
     used. The driver receives one number per language and piece.
     """
+    ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -259,6 +261,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     are NULL or have no letters are ``und`` with a score of 0, as is everything if no language
     was learned. Each row is judged by its text alone; NULL and repeated ids are passed on.
     """
+    ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(_predict(model), f"doc_id {id_type}, lang_pred string, score double")

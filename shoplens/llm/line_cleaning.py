@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.wordhash import buffers, mix, slices, window_hashes, word_hashes
+from shoplens.session import ship_package
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -155,6 +156,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text. NULL and empty texts have no words and are not kept. Each row is judged by itself,
     so repeated rows give equal results; NULL ids are passed on, and other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return source.mapInArrow(
         _measure(with_text),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from shoplens.llm.components import connected_components
 from shoplens.llm.wordhash import buffers, mix, slices, window_hashes, word_hashes
 from shoplens.llm.work import written
+from shoplens.session import ship_package
 
 WORDS = 5
 ROWS, BANDS = 4, 32
@@ -240,6 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept as NULL and counts as larger than any other. Other columns are ignored, and no rows
     give no rows.
     """
+    ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                          F.xxhash64(F.col(text_col)).alias("text_key"))
     id_type = source.schema["doc_id"].dataType.simpleString()

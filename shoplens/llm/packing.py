@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.work import written
+from shoplens.session import ship_package
 
 SEPARATOR = 0
 #: Distinct words whose ids a Python worker remembers (some 150 bytes each).
@@ -189,6 +190,7 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, tokenizer_path: str |
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()
+    ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                          F.spark_partition_id().alias("task"))
     columns = (f"doc_id {source.schema['doc_id'].dataType.simpleString()}, piece int, "
