@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 
-def distinct_rows(df: DataFrame, *cols: str | Column) -> DataFrame:
+def distinct_rows(df: DataFrame, *cols: str | Column, placed_by: str | None = None) -> DataFrame:
     """One row per id over the given columns, which must include the table's id.
 
     Filters that depend only on a row's own values give the same answer for every copy,
     so apply them before this call: the scan then pushes them down and less data shuffles.
+
+    ``placed_by`` names a column to shuffle by, for tables with few copies that are joined or
+    grouped by it next: that step then needs no shuffle of its own. It must not be skewed.
     """
+    if placed_by:
+        df = df.repartition(placed_by)
     return (df.select(*cols) if cols else df).distinct()

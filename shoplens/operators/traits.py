@@ -19,8 +19,8 @@ def cohort_traits(population: DataFrame, cohort_ids: DataFrame, id_col: str,
     flags = cohort_ids.select(id_col).distinct().withColumn("_in_cohort", F.lit(True))
     long = (population
             .select(id_col, *[F.col(a).cast("string").alias(a) for a in attributes])
-            .unpivot(id_col, attributes, "attribute", "value")
-            .join(flags, id_col, "left"))
+            .join(flags, id_col, "left")
+            .unpivot([id_col, "_in_cohort"], attributes, "attribute", "value"))
     counts = long.groupBy("attribute", "value").agg(
         F.count_if(F.col("_in_cohort").isNotNull()).alias("members"),
         F.count("*").alias("_population"))

@@ -270,13 +270,12 @@ def product_performance(products: DataFrame, events: DataFrame, lines: DataFrame
     funnel = e.groupBy("product_id").agg(
         _count_type("view", "views"), _count_type("add_to_cart", "cart_adds"),
         _count_type("purchase", "purchase_events"), _count_type("abandon", "abandons"))
-    completed = orders.where(_is("status", COMPLETED)).select("order_id").distinct()
-    li = distinct_rows(lines, "item_id", "order_id", "product_id", "quantity", "subtotal")
-    per_order = li.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_q"),
-                                                         F.sum("subtotal").alias("_r"))
-    sold = (per_order.join(completed, "order_id", "left_semi")
-            .groupBy("product_id").agg(F.sum("_q").alias("units_sold"),
-                                       F.sum("_r").alias("revenue")))
+    completed = orders.where(_is("status", COMPLETED)).select("order_id")
+    li = distinct_rows(lines, "item_id", "order_id", "product_id", "quantity", "subtotal",
+                       placed_by="order_id")
+    sold = (li.join(completed, "order_id", "left_semi")
+            .groupBy("product_id").agg(F.sum("quantity").alias("units_sold"),
+                                       F.sum("subtotal").alias("revenue")))
     return (products.select("product_id", "category")
             .join(funnel, "product_id", "left").join(sold, "product_id", "left")
             .select("product_id", "category", _zero("views"), _zero("cart_adds"),
@@ -402,9 +401,10 @@ def order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     channel, order_category, product_name, category
     """
     li = distinct_rows(lines, "item_id", "order_id", "product_id", "quantity", "unit_price",
-                       "subtotal")
+                       "subtotal", placed_by="order_id")
     o = distinct_rows(orders, "order_id", parse_date("order_date").alias("order_date"),
-                      "status", "channel", F.col("category").alias("order_category"))
+                      "status", "channel", F.col("category").alias("order_category"),
+                      placed_by="order_id")
     catalog = products.select("product_id", "product_name", "category")
     return (li.join(o, "order_id").join(catalog, "product_id")
             .select("item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal",
@@ -468,10 +468,10 @@ def order_total_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     -> order_id, total_amount, lines_total, line_count
     """
-    li = distinct_rows(lines, "item_id", "order_id", "subtotal")
+    li = distinct_rows(lines, "item_id", "order_id", "subtotal", placed_by="order_id")
     per_order = li.groupBy("order_id").agg(F.sum("subtotal").alias("lines_total"),
                                            F.count("*").alias("line_count"))
-    o = distinct_rows(orders, "order_id", "total_amount")
+    o = distinct_rows(orders, "order_id", "total_amount", placed_by="order_id")
     joined = o.join(per_order, "order_id", "left")
     return (joined.where(F.col("line_count").isNull()
                          | ~F.col("lines_total").eqNullSafe(F.col("total_amount")))

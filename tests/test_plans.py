@@ -34,3 +34,15 @@ def test_top_k_uses_take_ordered(spark, name):
 def test_no_python_evaluation(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+@pytest.mark.parametrize("name, shuffles", [("order_lines", 2), ("order_total_mismatches", 2)])
+def test_orders_and_lines_shuffle_once(spark, name, shuffles):
+    """Placing rows by order serves both removing copies and the join."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        text = plan(getattr(jobs, name)(spark, data_dir("sf0.1")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("Exchange hashpartitioning") == shuffles
+
