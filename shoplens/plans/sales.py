@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shoplens.functions import month_index, percent, year_month
+from shoplens.functions import percent, year_month
 from shoplens.operators.changepoint import best_split, split_recursively
 from shoplens.operators.dedupe import distinct_rows
 from shoplens.operators.ranking import sort_small
@@ -652,7 +652,8 @@ def segment_month_series(orders: DataFrame, users: DataFrame) -> DataFrame:
     -> metric, dimension, segment, ym, value, noise
     """
     o = distinct_rows(orders, "order_id", "user_id", _ym(), "channel", "category", "status")
-    per_buyer = o.where(F.col("ym").isNotNull()).groupBy("user_id", "ym", "channel", "category").agg(
+    o = o.where(F.col("ym").isNotNull())
+    per_buyer = o.groupBy("user_id", "ym", "channel", "category").agg(
         F.count("*").alias("_n"), F.count_if(_is("status", CANCELLED)).alias("_c"))
     wide = per_buyer.join(_members(users, "prefecture"), "user_id", "left")
     out = None
@@ -661,7 +662,8 @@ def segment_month_series(orders: DataFrame, users: DataFrame) -> DataFrame:
                 .agg(F.sum("_n").alias("_n"), F.sum("_c").alias("_c"))
                 .withColumn("dimension", F.lit(dim)))
         out = part if out is None else out.unionByName(part)
-    base = with_every_month(out, "dimension", "segment").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    base = (with_every_month(out, "dimension", "segment")
+            .withColumn("_n", F.coalesce("_n", F.lit(0))))
     counts = base.select(F.lit("orders").alias("metric"), "dimension", "segment", "ym",
                          F.col("_n").cast("double").alias("value"),
                          F.greatest("_n", F.lit(1)).cast("double").alias("noise"))
@@ -678,8 +680,8 @@ def change_points(orders: DataFrame, users: DataFrame, min_months: int = 3,
     """All regime changes per segment's monthly series, by binary segmentation.
 
     A split is kept when its score beats ``penalty`` times the series' noise variance, at least
-    that of counting, times ln(months); each part is split again until no split pays or a part is shorter
-    than ``2 * min_months``.
+    that of counting, times ln(months); each part is split again until no split pays or a part
+    is shorter than ``2 * min_months``.
     -> metric, dimension, segment, change_ym, level_before, level_after, score, rank
     """
     return split_recursively(segment_month_series(orders, users), min_months, penalty)
