@@ -27,10 +27,13 @@ def fingerprint(text: Column) -> Column:
     sets paragraphs apart. Equal texts have equal fingerprints. NULL counts as empty, and texts
     of any length are covered whole.
     """
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), lambda section: F.transform(
-        F.split(section, "\n", -1), lambda paragraph: F.transform(
-            F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{LEAF_CHARACTERS}}}"), F.lit(0)),
-            lambda leaf: F.sha2(leaf, 256))))
+    def paragraph_leaves(paragraph: Column) -> Column:
+        runs = F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{LEAF_CHARACTERS}}}"), F.lit(0))
+        return F.transform(runs, lambda leaf: F.sha2(leaf, 256))
+
+    sections = F.transform(
+        F.split(F.coalesce(text, F.lit("")), "\n\n", -1),
+        lambda section: F.transform(F.split(section, "\n", -1), paragraph_leaves))
 
     def assembled(tree: Column) -> Column:
         root = _digest(F.transform(tree, lambda section: _digest(F.transform(section, _digest))))

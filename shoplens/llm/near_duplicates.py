@@ -271,9 +271,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "near-members")
     small = members.where(F.col("size") <= small_bucket).join(
         nodes.select("node", "sketch"), "node").select("bucket", "node", "sketch")
-    pairs = small.select("bucket", F.col("node").alias("a"), F.col("sketch").alias("sketch_a")).join(
-        small.select("bucket", F.col("node").alias("b"), F.col("sketch").alias("sketch_b")),
-        "bucket").where("a < b")
+    pairs = small.withColumnsRenamed({"node": "a", "sketch": "sketch_a"}).join(
+        small.withColumnsRenamed({"node": "b", "sketch": "sketch_b"}), "bucket").where("a < b")
     pairs = written(pairs.select("a", "b", "sketch_a", "sketch_b")
                     .mapInArrow(_sketches_agree, "a long, b long").distinct(), "near-pairs")
     large = members.where(F.col("size") > small_bucket)
@@ -281,13 +280,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     #: Only texts that are in a comparison travel.
     asked = (pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
              .union(large.select("node")).distinct().join(nodes, "node")
-             .select("node", F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")))
+             .select("node", F.col("doc_id").alias("first_id"),
+                     F.col("text_key").alias("first_key")))
     texts = written(
         source.join(asked, (F.col("text_key") == F.col("first_key"))
                     & F.col("doc_id").eqNullSafe(F.col("first_id")))
         .select("node", "text").dropDuplicates(["node"]), "near-texts")
-    confirmed = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    confirmed = (pairs.join(texts.withColumnsRenamed({"node": "a", "text": "text_a"}), "a")
+                 .join(texts.withColumnsRenamed({"node": "b", "text": "text_b"}), "b")
                  .select("a", "b", "text_a", "text_b")
                  .mapInArrow(_confirm, "a long, b long"))
     blocks = (large.select("bucket", "block", "node", F.lit(False).alias("visitor"))

@@ -8,6 +8,9 @@ and the holder of the key can reverse them. Only built-in functions are used.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.patterns import replace_all
@@ -19,25 +22,32 @@ _NAME = r"[A-Za-z0-9._%+-]"
 #: The formats, in the order in which they are tried at the same place.
 FORMATS = {
     "email": rf"(?<!{_NAME}){_NAME}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,20}}[A-Za-z]{{2,}}",
-    "date": rf"{_FREE}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}}){_END}",
+    "date": rf"{_FREE}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|"
+            rf"[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}}){_END}",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9A-Za-z])",
     "card": rf"(?<![0-9]\.){_FREE}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}){_END}",
     "social": rf"{_FREE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}",
     "phone": rf"{_FREE}(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|[0-9]{{3}}[.-])"
-             rf"[0-9]{{3,4}}[ .-][0-9]{{4}}{_END}|\+[0-9]{{1,3}}(?:[ .-]?[0-9]{{2,4}}){{2,4}}{_END}",
+             rf"[0-9]{{3,4}}[ .-][0-9]{{4}}{_END}|"
+             rf"\+[0-9]{{1,3}}(?:[ .-]?[0-9]{{2,4}}){{2,4}}{_END}",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 #: Days from 1900 to 2099, as a product: the two halves of a date's number.
 DAYS = (17, 4297)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 512)
 
 
 def _number(digest: Column, place: Column | int, below: int) -> Column:
     """A number under ``below`` from eight digits of a digest."""
-    digits = F.substr(digest, F.lit(1) + place * 8 if isinstance(place, Column) else F.lit(1 + place * 8), F.lit(8))
+    digits = F.substr(digest, F.lit(8) * place + 1, F.lit(8))
     return F.conv(digits, 16, 10).cast("long") % below
 
 
@@ -55,8 +65,8 @@ def _numbers(high: Column, low: Column, sizes: tuple[int, int], key: str, revers
     """Permute pairs of numbers under ``sizes``; the halves change places each round."""
     def mix(changed: Column, other: Column, i: Column, sign: int) -> Column:
         digest = _digest(key, i, other)
-        return F.when(i % 2 == 0, F.pmod(changed + sign * _number(digest, 0, sizes[0]), F.lit(sizes[0]))
-                      ).otherwise(F.pmod(changed + sign * _number(digest, 0, sizes[1]), F.lit(sizes[1])))
+        turned = [F.pmod(changed + sign * _number(digest, 0, size), F.lit(size)) for size in sizes]
+        return F.when(i % 2 == 0, turned[0]).otherwise(turned[1])
     return _rounds(high.cast("long"), low.cast("long"), mix, reverse)
 
 
@@ -70,10 +80,10 @@ def _characters(value: Column, key: str, reverse: bool) -> Column:
                 .when(character.between("A", "Z"), turned(65, 26)).otherwise(character))
 
     def mix(changed: Column, other: Column, i: Column, sign: int) -> Column:
-        # The digest is one element, so that it is computed once and not for each character.
-        return F.element_at(F.transform(
-            F.array(_digest(key, i, other)), lambda digest: F.array_join(F.transform(
-                F.split(changed, ""), lambda c, at: shift(c, sign * _number(digest, at % 16, 1 << 30))), "")), 1)
+        def turned(digest: Column) -> Column:
+            return F.array_join(F.transform(F.split(changed, ""), lambda c, at: shift(
+                c, sign * _number(digest, at % 16, 1 << 30))), "")
+        return _once(_digest(key, i, other), turned)
 
     half = F.floor(F.length(value) / 2).cast("int")
     done = _rounds(F.substr(value, F.lit(1), half), F.substr(value, half + 1), mix, reverse)
@@ -96,8 +106,8 @@ def _card(value: Column, key: str, reverse: bool) -> Column:
     front = F.substr(value, F.lit(1), F.length(value) - 1)
     new = _characters(front, key, reverse)
     last = F.pmod(F.right(value, F.lit(1)).cast("int") - _check_digit(digits(front)), F.lit(10))
-    return F.element_at(F.transform(F.array(new), lambda n: F.concat(
-        n, F.pmod(_check_digit(digits(n)) + last, F.lit(10)).cast("string"))), 1)
+    return _once(new, lambda n: F.concat(
+        n, F.pmod(_check_digit(digits(n)) + last, F.lit(10)).cast("string")))
 
 
 def _date(value: Column, key: str, reverse: bool) -> Column:
@@ -109,7 +119,7 @@ def _date(value: Column, key: str, reverse: bool) -> Column:
         done = _numbers(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, reverse)
         new = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"),
                                        (done["a"] * DAYS[1] + done["b"]).cast("int")), form)
-        shape = "^" + form.replace(".", r"\.").replace("yyyy", "[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}") + "$"
+        shape = "^" + re.sub("[yMd]", "[0-9]", form.replace(".", r"\.")) + "$"
         out = F.when(value.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1), new).otherwise(out)
     return out
 
@@ -117,15 +127,17 @@ def _date(value: Column, key: str, reverse: bool) -> Column:
 def _machine(value: Column, key: str, reverse: bool) -> Column:
     """Permute the 32-bit number of an address."""
     octet = lambda i: F.element_at(F.split(value, r"\."), i).cast("long")
-    done = _numbers(octet(1) * 256 + octet(2), octet(3) * 256 + octet(4), (1 << 16, 1 << 16), key, reverse)
-    return F.element_at(F.transform(F.array(done), lambda d: F.concat_ws(
-        ".", F.floor(d["a"] / 256), d["a"] % 256, F.floor(d["b"] / 256), d["b"] % 256)), 1)
+    done = _numbers(octet(1) * 256 + octet(2), octet(3) * 256 + octet(4), (1 << 16, 1 << 16),
+                    key, reverse)
+    return _once(done, lambda d: F.concat_ws(
+        ".", F.floor(d["a"] / 256), d["a"] % 256, F.floor(d["b"] / 256), d["b"] % 256))
 
 
 def _email(value: Column, key: str, reverse: bool) -> Column:
     """Permute name and host; the top-level domain stays."""
     top = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    return F.concat(_characters(F.substr(value, F.lit(1), F.length(value) - F.length(top)), key, reverse), top)
+    rest = F.substr(value, F.lit(1), F.length(value) - F.length(top))
+    return F.concat(_characters(rest, key, reverse), top)
 
 
 def _phone(value: Column, key: str, reverse: bool) -> Column:

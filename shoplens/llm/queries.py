@@ -88,7 +88,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                          repository=F.concat_ws("/", "source", "lang"))
 
     def of_kind(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        found = F.filter("spans", lambda s: s["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
 
     spans = span_list(F.col("spans"))
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),

@@ -86,4 +86,5 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str
 
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

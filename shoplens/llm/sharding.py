@@ -51,8 +51,8 @@ def contiguous_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id",
               .withColumn("bytes_in", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .withColumn("rows_in", F.count("size").over(inside))
               .join(places, "range")
-              .withColumn("shard", F.expr(
-                  f"cast((2 * (bytes_before + bytes_in) + size) * {n_shards} div (2 * total) as int)"))
+              .withColumn("middle", 2 * (F.col("bytes_before") + F.col("bytes_in")) + F.col("size"))
+              .withColumn("shard", F.expr(f"cast(middle * {n_shards} div (2 * total) as int)"))
               .withColumn("place", F.col("rows_before") + F.col("rows_in"))
               .select("doc_id", "size", "text_crc32", "shard", "place"))
     placed = written(placed, "shard-places")
