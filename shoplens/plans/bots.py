@@ -35,9 +35,13 @@ def member_activity(events: DataFrame) -> DataFrame:
 
     NULL or unknown event types count only in total_sessions.
     """
-    e = distinct_rows(events.where(F.col("user_id").isNotNull()),
-                      "session_id", "user_id", "event_type")
-    return e.groupBy("user_id").agg(
+    return activity_of(distinct_rows(events.where(F.col("user_id").isNotNull()),
+                                     "session_id", "user_id", "event_type"))
+
+
+def activity_of(distinct_events: DataFrame) -> DataFrame:
+    """``member_activity`` of events that are free of copies and have a member."""
+    return distinct_events.groupBy("user_id").agg(
         F.count("*").alias("total_sessions"),
         *[F.count_if(_is("event_type", t)).alias(name) for t, name in FUNNEL_TYPES])
 
@@ -197,6 +201,20 @@ def suspects_of(events: DataFrame) -> DataFrame:
     return detect_cart_bots(events).select("user_id")
 
 
+def _events_and_suspects(events: DataFrame, suspects: DataFrame | None,
+                         *cols: str | Column) -> tuple[DataFrame, DataFrame]:
+    """The distinct events of members with ``cols``, and the suspects found in them.
+
+    Both sides of a query read the same projection, so copies are removed once. Filter events
+    by type after grouping: a filter before it would give each side a scan of its own.
+    """
+    e = distinct_rows(events.where(F.col("user_id").isNotNull()), "session_id", "user_id",
+                      "event_type", *cols)
+    if suspects is None:
+        suspects = flag_cart_bots(activity_of(e)).select("user_id")
+    return e, suspects
+
+
 def suspect_shared_traits(events: DataFrame, users: DataFrame,
                           suspects: DataFrame | None = None) -> DataFrame:
     """How common each profile value is among suspects versus all members.
@@ -237,13 +255,11 @@ def suspect_targets(events: DataFrame, products: DataFrame,
 
     -> product_id, product_name, category, price, cart_adds, abandons
     """
-    suspects = suspects_of(events) if suspects is None else suspects
-    e = distinct_rows(events.where(F.col("event_type").isin("add_to_cart", "abandon")),
-                      "session_id", "user_id", "product_id", "event_type")
+    e, suspects = _events_and_suspects(events, suspects, "product_id")
     per_member = e.groupBy("user_id", "product_id").agg(
         F.count_if(_is("event_type", "add_to_cart")).alias("_c"),
         F.count_if(_is("event_type", "abandon")).alias("_a"))
-    hoarded = (per_member.join(suspects, "user_id", "left_semi")
+    hoarded = (per_member.where("_c + _a > 0").join(suspects, "user_id", "left_semi")
                .groupBy("product_id").agg(F.sum("_c").alias("cart_adds"),
                                           F.sum("_a").alias("abandons")))
     return (products.select("product_id", "product_name", "category", "price")
@@ -263,9 +279,7 @@ FROM a JOIN shop_products p ON a.product_id = p.product_id
 
 def suspect_timeline(events: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
     """Monthly distinct events of each suspect -> user_id, ym, sessions."""
-    suspects = suspects_of(events) if suspects is None else suspects
-    e = distinct_rows(events.where(F.col("user_id").isNotNull()), "session_id", "user_id",
-                      year_month("session_date").alias("ym"))
+    e, suspects = _events_and_suspects(events, suspects, year_month("session_date").alias("ym"))
     per_month = e.groupBy("user_id", "ym").agg(F.count("*").alias("sessions"))
     return per_month.join(suspects, "user_id", "left_semi")
 
@@ -286,13 +300,11 @@ def bot_sales_overlap(events: DataFrame, orders: DataFrame,
     Association only: the two sides are not linked row by row.
     -> ym, category, bot_cart_adds, other_sales
     """
-    suspects = suspects_of(events) if suspects is None else suspects
-    e = distinct_rows(events.where(_is("event_type", "add_to_cart")
-                                   & F.col("user_id").isNotNull()),
-                      "session_id", "user_id", year_month("session_date").alias("ym"),
-                      "category").where(F.col("ym").isNotNull())
-    bot_side = (e.groupBy("user_id", "ym", "category").agg(F.count("*").alias("_n"))
-                .join(suspects, "user_id", "left_semi")
+    e, suspects = _events_and_suspects(events, suspects, year_month("session_date").alias("ym"),
+                                       "category")
+    bot_side = (e.groupBy("user_id", "ym", "category")
+                .agg(F.count_if(_is("event_type", "add_to_cart")).alias("_n"))
+                .where("_n > 0 and ym is not null").join(suspects, "user_id", "left_semi")
                 .groupBy("ym", "category").agg(F.sum("_n").alias("bot_cart_adds")))
     o = distinct_rows(orders.where(_is("status", "completed")), "order_id", "user_id",
                       year_month("order_date").alias("ym"), "category", "total_amount").where(

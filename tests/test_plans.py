@@ -46,3 +46,10 @@ def test_orders_and_lines_shuffle_once(spark, name, shuffles):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("Exchange hashpartitioning") == shuffles
 
+
+
+@pytest.mark.parametrize("name", ["suspect_targets", "suspect_timeline"])
+def test_suspect_queries_remove_copies_once(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    df.collect()
+    assert "ReusedExchange" in plan(df)
