@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.wordhash import buffers, slices, window_hashes, word_hashes
 from shoplens.llm.work import written
+from shoplens.session import ship_package
 
 FEATURES = ["symbols", "separators", "capitals", "exclamations", "digits", "stutter",
             "repeated_runs", "word_length", "stops"]
@@ -79,7 +80,8 @@ class QualityModel:
         return self.weights[0] + x @ self.weights[1:] - np.log(self.prior / (1 - self.prior))
 
 
-def fit(features: np.ndarray, good: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> QualityModel:
+def fit(features: np.ndarray, good: np.ndarray, ridge: float = 1.0,
+        rounds: int = 30) -> QualityModel:
     """Logistic regression by Newton's method with a ridge penalty.
 
     Without examples of both kinds the evidence is 0 for every text.
@@ -115,6 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_col: str
 
     Ids with conflicting or NULL labels are not used; ``label_col`` is 1 for good documents.
     """
+    ship_package(docs.sparkSession)
     chosen = (labels.groupBy(F.col(id_col).alias("id"))
               .agg(F.min(label_col).alias("low"), F.max(label_col).alias("high"))
               .where("low = high and id is not null")
@@ -175,6 +178,8 @@ def site_posteriors(scored: DataFrame, prior: float) -> tuple[DataFrame, float]:
     hosts = hosts.select(F.col("host").alias("of_host"), (
         (F.col("good") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host")
+    # A written table has a known size: a small one is broadcast, and the documents stay put.
+    paths = written(paths, "quality-sites")
     return paths, _strength(paths, "path_good", "path_n", F.col("host_share"))
 
 
@@ -191,6 +196,7 @@ def classify(docs: DataFrame, model: QualityModel, host: Column, path: Column,
     NULL and empty texts have features of 0 and are judged like any other. NULL hosts and
     paths form a site of their own. Repeated rows each count. No rows give no rows.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"),
                        host.cast("string").alias("host"), path.cast("string").alias("path"))
 
@@ -209,7 +215,7 @@ def classify(docs: DataFrame, model: QualityModel, host: Column, path: Column,
             .join(sites, F.col("host").eqNullSafe(F.col("site_host"))
                   & F.col("path").eqNullSafe(F.col("site_path")))
             .withColumn("site_share", share)
-            .withColumn("quality", _probability(F.col("evidence")
-                                                + F.log(F.col("site_share") / (1 - F.col("site_share")))))
+            .withColumn("site_odds", F.log(F.col("site_share") / (1 - F.col("site_share"))))
+            .withColumn("quality", _probability(F.col("evidence") + F.col("site_odds")))
             .select("doc", "evidence", "site_share", "quality",
                     (F.col("quality") >= threshold).alias("kept")))
