@@ -114,11 +114,14 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
     dealt = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(0)
     ends = spark.createDataFrame([(i, dealt[:, i].tolist()) for i in range(len(plan))],
                                  "number int, ends array<long>")
-    blocks = blocks.select("number", "block", "left", "words").join(ends, "number")
+    # A written table has a known size: a small one is broadcast, and the documents stay put.
+    blocks = written(blocks.select("number", "block", "left", "words").join(ends, "number"),
+                     "mix-blocks")
     rows = rows.join(blocks, ["number", "block"])
 
     def taken(rows: DataFrame, more: Column) -> DataFrame:
-        draws = F.col("passes") + F.when((F.col("left") > 0) & ((more > 0) | (F.col("size") == 0)), 1).otherwise(0)
+        again = (F.col("left") > 0) & ((more > 0) | (F.col("size") == 0))
+        draws = F.col("passes") + again.cast("int")
         return rows.withColumn("draws", draws).select(
             "doc", "size", "source_size", "target",
             (F.col("passes") * F.col("size") + more).alias("taken"),
