@@ -24,7 +24,9 @@ from shoplens.session import ship_package
 
 SEPARATOR = 0
 #: Distinct words whose ids a Python worker remembers (some 150 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 750_000
+#: Bytes of token ids that a task gathers before it passes them on.
+BATCH_BYTES = 1 << 23
 #: A word and the marks at its end, which the tokenizer keeps apart.
 MARKED_WORD = re.compile(rb"(.*[a-z0-9])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
@@ -74,6 +76,7 @@ def _cut(definition: str, capacity: int, with_ids: bool) -> Callable:
         end = np.array([SEPARATOR], "<u4").tobytes()
         seen = [0] * (capacity + 1)
         for batch in batches:
+            gathered = 0
             rows: list[list] = [[] for _ in range(7)]
             texts = pc.fill_null(batch["text"], "").cast(pa.large_binary())
             for row, text in enumerate(texts):
@@ -85,7 +88,8 @@ def _cut(definition: str, capacity: int, with_ids: bool) -> Callable:
                     for column, value in zip(rows, values):
                         column.append(value)
                     seen[length] += 1
-                if len(rows[0]) >= 4096 or row == len(batch) - 1:
+                gathered += len(ids)
+                if gathered >= BATCH_BYTES or row == len(batch) - 1:
                     taken = pa.array(rows[0], pa.int64())
                     columns = [batch["doc_id"].take(taken), pa.array(rows[1], pa.int32()),
                                *(pa.array(c, pa.int64()) for c in rows[2:6]),
@@ -97,7 +101,7 @@ def _cut(definition: str, capacity: int, with_ids: bool) -> Callable:
                         columns.append(pa.ListArray.from_arrays(bounds, data))
                         names.append("ids")
                     yield pa.RecordBatch.from_arrays(columns, names)
-                    rows = [[] for _ in range(7)]
+                    rows, gathered = [[] for _ in range(7)], 0
     return cut
 
 
