@@ -98,7 +98,9 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
 
     #: A block is a range of the source's random order.
     rows = (rows.withColumnRenamed("source", "name")
-            .join(planned, F.col("name").eqNullSafe(F.col("source"))).drop("name", "source")
+            # The plan is broadcast: its rows, one per source, are on the driver already.
+            .join(F.broadcast(planned), F.col("name").eqNullSafe(F.col("source")))
+            .drop("name", "source")
             .withColumn("block", F.expr("shiftrightunsigned(order, 32) * blocks div 4294967296")))
     before = Window.partitionBy("number").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
