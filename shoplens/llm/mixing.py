@@ -5,7 +5,7 @@ mix draws: whole passes over the source and a part of one more. A binary tree ov
 shards then deals out these quotas: at each node a multivariate-hypergeometric draw decides
 how many blocks of each source go left and right. Every shard so gets a random mix, while the
 total of each source stays exact. A shard draws its blocks as a run of the source's random
-order, no block twice in a pass, and shuffles its documents by itself.
+order, no block twice in a pass, and shuffles its documents by itself. Documents are never cut.
 """
 
 from __future__ import annotations
@@ -67,10 +67,10 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
     -> doc (the whole input row), size, source_size, target, taken, shards
 
     The mix has ``share`` times the words of ``docs``. Sources sorted by name, NULL last, get
-    ``weights`` in turn, and none is taken more than ``most`` times. A document is taken whole
-    in each pass, except that the last one of a source gives only the words still missing, so
-    each source meets its target to the word. ``shards`` lists the output shard of each time
-    it is taken.
+    ``weights`` in turn, and none is taken more than ``most`` times. Documents are always taken
+    whole. The last one of a source is taken once more or not, whichever ends nearer the target,
+    so a source misses its target by half of that document at most. ``shards`` lists the output
+    shard of each time a document is taken, and ``taken`` counts its words over all of them.
 
     The plan holds one row per source on the driver. Reruns give the same mix. Documents
     without text have size 0 and take part without adding words. Rows that are equal in id and
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
         rows.groupBy("number", "block", "more").agg(F.sum("size").alias("words"))
         .withColumn("left", F.col("more") - F.coalesce(F.sum("words").over(before), F.lit(0))),
         "mix-blocks")
-    #: Blocks drawn once more than the passes say; the last of them only in part.
+    #: Blocks drawn once more than the passes say; of the last, only the first documents.
     extra = {r["number"]: r["n"] for r in blocks.where("left > 0").groupBy("number").agg(
         (F.max("block") + 1).alias("n")).collect()}
     quotas = np.array([passes * n_blocks + extra.get(number, 0)
@@ -121,38 +121,28 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
                      "mix-blocks")
     rows = rows.join(blocks, ["number", "block"])
 
-    def taken(rows: DataFrame, more: Column) -> DataFrame:
-        again = (F.col("left") > 0) & ((more > 0) | (F.col("size") == 0))
-        draws = F.col("passes") + again.cast("int")
-        return rows.withColumn("draws", draws).select(
-            "doc", "size", "source_size", "target",
-            (F.col("passes") * F.col("size") + more).alias("taken"),
+    def taken(rows: DataFrame, again: Column) -> DataFrame:
+        return rows.withColumn("draws", F.col("passes") + again.cast("int")).select(
+            "doc", "size", "source_size", "target", (F.col("draws") * F.col("size")).alias("taken"),
             F.expr("transform(filter(sequence(0, passes), p -> p < draws), "
                    "p -> size(filter(ends, e -> e <= p * blocks + block)))").alias("shards"))
 
-    cut = (F.col("left") > 0) & (F.col("left") < F.col("words"))
+    last = (F.col("left") > 0) & (F.col("left") < F.col("words"))
     inside = Window.partitionBy("number", "block").orderBy("order").rowsBetween(
         Window.unboundedPreceding, -1)
-    part = rows.where(cut).withColumn(
+    part = rows.where(last).withColumn(
         "left", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    whole = taken(rows.where(~cut), F.when(F.col("left") > 0, F.col("size")).otherwise(0))
-    return whole.unionByName(taken(part, F.greatest(F.lit(0), F.least("left", "size"))))
+    # Taking a document that is longer than what is left is nearer if at most half is too much.
+    nearer = (F.col("left") > 0) & (F.col("size") <= 2 * F.col("left"))
+    return taken(rows.where(~last), F.col("left") > 0).unionByName(taken(part, nearer))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **settings) -> DataFrame:
-    """The mix itself: the rows of ``docs``, once for each time a document is taken.
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself: the rows of ``docs``, whole, once for each time a document is taken.
 
-    Rows are grouped by output shard and shuffled within it. All columns are kept; the text of
-    a document taken in part ends after its last word taken.
+    Rows are grouped by output shard and shuffled within it. ``settings`` are those of
+    ``mix_sources``.
     """
-    mix = mix_sources(docs, text_col=text_col, **settings)
-    drawn = mix.select("doc", "size", "taken", F.posexplode("shards").alias("nth", "shard"))
-    words = F.least(F.col("size"), F.col("taken") - F.col("nth") * F.col("size"))
-    text = F.col("doc")[text_col]
-    start = F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                    F.lit(1), words.cast("int"))
-    cut = F.when(words < F.col("size"), F.array_join(start, "")).otherwise(text)
-    return (drawn.withColumn("text_taken", cut)
+    return (mix_sources(docs, **settings).select("doc", F.posexplode("shards").alias("nth", "shard"))
             .repartition("shard").sortWithinPartitions("shard", F.xxhash64("shard", "nth", "doc"))
-            .select(*[F.col("text_taken").alias(c) if c == text_col else F.col("doc")[c].alias(c)
-                      for c in docs.columns]))
+            .select("doc.*"))

@@ -18,21 +18,21 @@ def _documents(spark):
     return spark.createDataFrame(rows, SCHEMA), rows
 
 
-def test_every_source_meets_its_target(spark):
+def test_every_source_ends_as_near_its_target_as_whole_documents_allow(spark):
     docs, rows = _documents(spark)
     mix = mix_sources(docs, shards=8, block_words=500).select(
         "doc.doc_id", "doc.source", "size", "source_size", "target", "taken", "shards").collect()
     assert len(mix) == len(rows)
-    sizes, taken = Counter(), Counter()
+    sizes, taken, longest = Counter(), Counter(), Counter()
     for row in mix:
         sizes[row.source] += row["size"]
         taken[row.source] += row.taken
-        assert 0 <= row.taken <= 2 * row["size"]
-        assert -(-row.taken // max(row["size"], 1)) <= len(row.shards) <= 2
+        longest[row.source] = max(longest[row.source], row["size"])
+        assert row.taken == len(row.shards) * row["size"] and len(row.shards) <= 2
         assert all(0 <= shard < 8 for shard in row.shards)
     for row in mix:
         assert row.source_size == sizes[row.source]
-        assert taken[row.source] == round(row.target)
+        assert 2 * abs(taken[row.source] - round(row.target)) <= longest[row.source]
     names = ["a", "b", "c", "empty", None]
     expected = share_out(1.5 * sum(sizes.values()), [sizes[n] for n in names], [3, 1, 2, 3, 1], 2)
     assert {r.source: r.target for r in mix} == pytest.approx(dict(zip(names, expected)))
@@ -54,6 +54,21 @@ def test_the_mix_repeats_rows_and_keeps_columns(spark):
     assert {k: v for k, v in words.items() if v} == {k: v for k, v in taken.items() if v}
 
 
+def test_no_text_is_cut(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(1 + i * 37 % 400)) for i in range(120)]
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3], 1, "x") for i, t in enumerate(texts)], SCHEMA)
+    mixed = mixed_documents(docs, shards=4).collect()
+    assert len(mixed) > 120 and all(row.text == texts[row.doc_id] for row in mixed)
+
+
+@pytest.mark.parametrize("size, times", [(300, 1), (500, 2)])
+def test_the_last_document_is_taken_whole_or_not_at_all(spark, size, times):
+    # Source a should give 1462 words beside 300 of source b, and 1687 words beside 500.
+    rows = [(1, "w " * 1000, "a", 1, "x"), (2, "w " * size, "b", 1, "x")]
+    found = {r.doc.doc_id: r for r in mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1].taken == times * 1000 and len(found[1].shards) == times
+
+
 def test_shares_reach_their_limits_in_turn():
     assert share_out(150, [100], [1], 2) == [150]
     assert share_out(150, [10, 90], [3, 1], 2) == [20, 130]
