@@ -25,11 +25,19 @@ FORMATS = {
     "date": rf"{_FREE}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|"
             rf"[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}}){_END}",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9A-Za-z])",
-    "card": rf"(?<![0-9]\.){_FREE}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}){_END}",
+    "card": rf"(?<![0-9]\.){_FREE}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|"
+            rf"[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_END}",
     "social": rf"{_FREE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END}",
     "phone": rf"{_FREE}(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|[0-9]{{3}}[.-])"
              rf"[0-9]{{3,4}}[ .-][0-9]{{4}}{_END}|"
              rf"\+[0-9]{{1,3}}(?:[ .-]?[0-9]{{2,4}}){{2,4}}{_END}",
+    # Phone numbers as dialled within a country. Groups of three digits alone (612 345 678) stay:
+    # nothing tells them from a large number.
+    "national": rf"(?<![0-9][.,]){_FREE}(?:[2-9][0-9]{{2}} [0-9]{{3}} [0-9]{{4}}|0(?:"
+                r"[0-9](?:(?:[ .-][0-9]{2}){4}|[ -][0-9]{3,4}[ -][0-9]{4})|"
+                r"[0-9]{2} (?:[0-9]{3,4} [0-9]{4}|[0-9]{3} [0-9]{2} [0-9]{2}|[0-9]{6,8})|"
+                r"[0-9]{3}(?:[ -][0-9]{3}[ -][0-9]{3,4}|(?:[ -][0-9]{2}){3}|[ -][0-9]{6,8})|"
+                rf"[0-9]{{4}}[ -](?:[0-9]{{3}}[ -][0-9]{{3}}|[0-9]{{5,6}}))){_END}",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 #: Days from 1900 to 2099, as a product: the two halves of a date's number.
@@ -141,9 +149,10 @@ def _email(value: Column, key: str, reverse: bool) -> Column:
 
 
 def _phone(value: Column, key: str, reverse: bool) -> Column:
-    """Permute all digits but a separate country code."""
-    country = F.regexp_extract(value, r"^\+[0-9]+(?=[^0-9])", 0)
-    return F.concat(country, _characters(F.substr(value, F.length(country) + 1), key, reverse))
+    """Permute all digits but a separate country code or the first digit of a national number."""
+    fixed = F.when(value.rlike(f"^(?:{FORMATS['national']})$"), F.left(value, F.lit(1))).otherwise(
+        F.regexp_extract(value, r"^\+[0-9]+(?=[^0-9])", 0))
+    return F.concat(fixed, _characters(F.substr(value, F.length(fixed) + 1), key, reverse))
 
 
 def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:

@@ -44,7 +44,24 @@ def test_different_values_get_different_pseudonyms(spark):
     assert days.select(pseudonym(F.col("v"), "k")).distinct().count() == 3000
 
 
+@pytest.mark.parametrize("value", [
+    "555 123 4567", "020 7946 0958", "06 12 34 56 78", "06.12.34.56.78", "03-1234-5678", "0161 496 0123",
+    "01632 960 983", "01632 960983", "030 1234567", "044 668 18 00", "0470 12 34 56", "3714 496353 98431",
+    "3714-496353-98431", "3056 930902 5904"])
+def test_grouped_numbers_are_replaced_in_texts(spark, value):
+    text = f"Call or pay 24 hours: {value}, thanks."
+    docs = spark.createDataFrame([(text,)], "text string").select(
+        "text", pseudonymise(F.col("text"), "k").alias("new"))
+    row = docs.select("new", pseudonymise(F.col("new"), "k", reverse=True).alias("back")).first()
+    assert value not in row.new and row.back == text
+    assert re.sub("[0-9]", "9", row.new) == re.sub("[0-9]", "9", text)
+    if len(re.sub("[^0-9]", "", value)) > 12:
+        assert _luhn(re.sub("[^0-9]", "", row.new)[2:]) == _luhn(value)
+
+
 @pytest.mark.parametrize("text", [
+    "1 234 567 890 people", "612 345 678 yen", "from 2019 2020 2021", "05 06 2024", "at 09 30 45",
+    "100 200 3000", "0.12 3456 7890", "pages 12 34 56 78", "10 000 000", "room 0123 456",
     "", "No data here.", "Version 4.0. Chapter 3.", "2024-02-31", "300.1.1.1", "price 12,345,678.90",
     "deadbeef0123456789012345678901234567", "1.2.3.4.5", "x = 3.14159265358979", "a @ b", "007"])
 def test_other_text_stays(spark, text):
