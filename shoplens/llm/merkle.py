@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of documents.
 
 A document is a tree: sections set apart by an empty line, paragraphs (lines) in a section, and
-runs of characters in a paragraph as leaves. The digest of a node covers the digests below it,
+runs of a few words in a paragraph as leaves. A leaf ends after a longer word, so what is inserted
+changes only the leaves beside it. The digest of a node covers the digests below it,
 so equal roots mean equal texts, and where two trees differ they lead to the edit. Only built-in
 functions are used.
 """
@@ -10,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-#: Characters of a leaf, and hexadecimal digits of its digest that a fingerprint lists.
-LEAF_CHARACTERS = 64
+_GAP = r"\s。、，！？；："
+#: A leaf: some short words, then one of five characters or more, with what sets it apart. Its
+#: parts are bounded, so texts without gaps have leaves too.
+LEAF = rf"(?:[^{_GAP}]{{1,4}}[{_GAP}]+){{0,8}}(?:[^{_GAP}]{{1,32}}[{_GAP}]*|[{_GAP}]+)"
+#: Hexadecimal digits of a leaf's digest that a fingerprint lists.
 LEAF_DIGITS = 8
 ROOT_DIGITS = 64
 
@@ -28,7 +32,7 @@ def fingerprint(text: Column) -> Column:
     of any length are covered whole.
     """
     def paragraph_leaves(paragraph: Column) -> Column:
-        runs = F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{LEAF_CHARACTERS}}}"), F.lit(0))
+        runs = F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0))
         return F.transform(runs, lambda leaf: F.sha2(leaf, 256))
 
     sections = F.transform(
@@ -56,13 +60,24 @@ def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are: 1 for equal roots, else the share of common leaves.
 
     The share is twice the common leaves over the leaves of both, and 0 when either has none.
+    Fingerprints may also be unpacked ones.
     """
     common = F.size(F.array_intersect(leaves(one), leaves(other)))
     total = F.size(leaves(one)) + F.size(leaves(other))
-    return F.when(one == other, 1.0).otherwise(
+    root = lambda print_: F.left(print_, F.lit(ROOT_DIGITS))
+    return F.when(root(one) == root(other), 1.0).otherwise(
         F.coalesce(2.0 * common / F.nullif(total, F.lit(0)), F.lit(0.0)))
 
 
+def packed(print_: Column) -> Column:
+    """Root and leaves of a fingerprint in half the bytes, without the places of paragraphs."""
+    return F.unhex(F.translate(print_, "/,", ""))
+
+
+def unpacked(packed_print: Column) -> Column:
+    return F.lower(F.hex(packed_print))
+
+
 def changed_paragraphs(old: Column, new: Column) -> Column:
     """Where ``new`` has paragraphs that ``old`` lacks: array of (section, paragraph) from 0."""
     def sections(print_: Column) -> Column:

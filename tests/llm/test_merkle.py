@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoplens.llm.merkle import changed_paragraphs, fingerprint, likeness
+from shoplens.llm.merkle import changed_paragraphs, fingerprint, likeness, packed, unpacked
 
 
 def test_fingerprints_are_equal_for_equal_texts_only(spark):
@@ -29,6 +29,18 @@ def test_edits_are_found_where_they_are(spark):
     assert [tuple(place) for place in row.changed] == [(1, 2), (2, 4)]
 
 
+def test_short_texts_and_insertions_keep_most_leaves(spark):
+    long = " ".join(f"Sentence number {i} tells of a different thing." for i in range(100))
+    short = "The harbour was quiet that morning, and nobody saw the boat leave."
+    pairs = [(long, "X" + long, 0.98), (long, "One more word " + long, 0.98),
+             (short, short[:len(short) // 2] + "something else entirely follows", 0.3)]
+    found = spark.createDataFrame(pairs, "a string, b string, least double").select(
+        "least", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).select(
+        "least", likeness(F.col("a"), F.col("b")).alias("near"),
+        likeness(F.col("a"), unpacked(packed(F.col("b")))).alias("packed")).collect()
+    assert all(r.least <= r.near < 1 and r.packed == r.near for r in found), found
+
+
 def test_likeness_of_empty_and_other_texts(spark):
     pairs = [("", "", 1.0), (None, "", 1.0), ("", "a", 0.0), ("a", "b", 0.0), ("\n", "\n\n", 0.0)]
     found = spark.createDataFrame(pairs, "a string, b string, near double").select(
