@@ -14,7 +14,7 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_sequences
 from shoplens.llm.pseudonyms import pseudonymised
-from shoplens.llm.secret_scan import scan_secrets, span_list
+from shoplens.llm.secret_scan import KINDS, scan_secrets, span_list
 from shoplens.llm.sharding import contiguous_shards
 
 
@@ -91,9 +91,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         found = F.filter("spans", lambda s: s["kind"] == kind)
         return F.size(found).cast("long").alias(f"n_{kind}")
 
-    spans = span_list(F.col("spans"))
+    general = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
-                        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"),
+                        F.sha2(span_list(general), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"),
                         "n_shared", "n_live", "most_repositories")
 
 

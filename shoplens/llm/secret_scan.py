@@ -21,6 +21,16 @@ ASSIGNMENT = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[
 #: are matched whole, so the least length can stand in the pattern.
 KINDS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
 MIN_VALUE = 8
+#: Credentials that show by their own form, one pattern for each kind. All are searched at once.
+FORMS = {
+    "private_key": r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+-(?!-)){0,16}[^-]*+"
+                   r"-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----",
+    "url": r"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{1,30}://[^\s:/@\"'<>]*+:[^\s/@\"'<>]++(?=@)",
+    "signed": r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{5,}+\.[A-Za-z0-9_-]{5,}+\.[A-Za-z0-9_-]{5,}+",
+    "service": r"(?<![A-Za-z0-9])(?:gh[opsur]_[A-Za-z0-9]{20,}|github_pat_[A-Za-z0-9_]{20,}|"
+               r"glpat-[A-Za-z0-9_-]{20,}|xox[a-z]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,}|"
+               r"sk-[A-Za-z0-9_-]{32,}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30,})",
+}
 #: Words in values that nobody uses as they are.
 PLACEHOLDER = r"(?i)example|changeme|placeholder|dummy|your[_-]|xxxx|^(.)\1+$"
 
@@ -37,8 +47,21 @@ def secret_spans(text: Column) -> Column:
                             value.alias("secret"))
         return F.transform(find_all(text, pattern), span)
 
-    found = [of_kind(rank, *kind) for rank, kind in enumerate(KINDS.items())]
-    return F.array_sort(F.filter(F.concat(*found), lambda s: F.length(s["secret"]) >= MIN_VALUE))
+    def formed(match: Column) -> Column:
+        value = match["value"]
+        kind = (F.when(value.startswith("-----"), "private_key").when(value.contains("://"), "url")
+                .when(value.startswith("eyJ"), "signed").otherwise("service"))
+        # A key's line breaks and a password's address may differ from copy to copy.
+        secret = (F.when(kind == "private_key", F.regexp_replace(
+            value, r"-----[A-Z0-9 ]+-----|\\[nr]|\s", ""))
+            .when(kind == "url", F.regexp_extract(value, "://[^:]*:(.*)$", 1)).otherwise(value))
+        return F.struct(match["start"].alias("start"), F.lit(len(KINDS)).alias("rank"),
+                        match["end"].alias("end"), kind.alias("kind"), secret.alias("secret"))
+
+    found = [F.filter(of_kind(rank, *kind), lambda s: F.length(s["secret"]) >= MIN_VALUE)
+             for rank, kind in enumerate(KINDS.items())]
+    return F.array_sort(F.concat(
+        *found, F.transform(find_all(text, "|".join(FORMS.values())), formed)))
 
 
 def looks_live(secret: Column) -> Column:
