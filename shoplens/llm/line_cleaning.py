@@ -29,12 +29,15 @@ WHITE = b" \t\n\v\f\r"
 SENTENCE_END = (b".", b"!", b"?", b":", b";", b'"', b"'", b")", "…".encode(), "»".encode(),
                 "”".encode(), "’".encode(), "。".encode())
 SEPARATORS = (b"|", "»".encode(), "›".encode(), "·".encode(), "•".encode())
-#: Phrases of licence, account, cookie and sharing lines, in lower case.
+#: Phrases of licence, account, cookie and sharing lines, as whole words.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|licensed under|terms of (?:use|service)|privacy policy|cookie policy|"
-    rb"we use cookies|enable javascript|sign (?:in|up)\b|log ?in\b|subscribe to|newsletter|"
-    rb"share (?:this|on)|click here|read more|skip to content|copyright (?:\(c\)|\xc2\xa9|\d{4})",
+    r"(?<!\w)(?:(?:all rights reserved|licen[cs]ed under(?: [\w.-]+){0,6} licen[cs]e|"
+    r"licen[cs]ed under|terms of (?:use|service)|privacy policy|cookie policy|we use cookies|"
+    r"enable javascript|sign (?:in|up)|log ?in|subscribe to|newsletter|share (?:this|on)|"
+    r"click here|read more|skip to content|copyright (?:\(c\)|\d{4}))(?!\w)|copyright ©)",
     re.IGNORECASE)
+#: A line is boilerplate if such phrases hold at least this share of its words.
+MIN_BOILERPLATE_SHARE = 1 / 3
 UPPER, LETTERS = bytes(range(65, 91)), bytes(range(65, 91)) + bytes(range(97, 123))
 
 
@@ -42,6 +45,11 @@ def _count(text: bytes, characters: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
+def is_boilerplate(line: str, n_words: int) -> bool:
+    words = sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line))
+    return words > 0 and words >= MIN_BOILERPLATE_SHARE * n_words
+
+
 def line_fault(line: bytes) -> str | None:
     """The rule that a line with words breaks, if any."""
     words = line.split()
@@ -54,7 +62,7 @@ def line_fault(line: bytes) -> str | None:
         return "capitals"
     if n_words >= 5 and 2 * sum(map(bytes.__eq__, words, words[1:])) > n_words:
         return "stutter"
-    if n_words <= 40 and BOILERPLATE.search(line):
+    if n_words <= 40 and is_boilerplate(line.decode(errors="replace"), n_words):
         return "boilerplate"
     if n_words < 4 and not line.rstrip().endswith(SENTENCE_END):
         return "no sentence"

@@ -53,6 +53,10 @@ def test_bad_lines_go_and_documents_of_bad_lines_too(spark):
     ("A plain sentence ends here.", None), ("no end but enough words to be text", None),
     ("abc*** def### ghi$$$", "symbols"), ("a | b | c | d | e", "navigation"),
     ("THIS IS ALL VERY LOUD TEXT", "capitals"), ("Licensed under the MIT licence.", "boilerplate"),
+    ("This work is licensed under the GNU General Public License, version 3.", "boilerplate"),
+    ("Licensed under CC BY-NC 4.0.", "boilerplate"), ("Copyright ©2024 Shop", "boilerplate"),
+    ("See the catalog in print.", None), ("Their blog in French.", None), ("An éshare onstor.", None),
+    ("The firm won a large market share on the strength of its new phones.", None),
     ("go go go go go now now now", "stutter"), ("Next page", "no sentence")])
 def test_line_rules(line, fault):
     assert line_fault(line.encode()) == fault
