@@ -229,10 +229,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     small_bucket: int = 64, block_rows: int = 1024) -> DataFrame:
     """Group the documents that are near copies of each other.
 
-    -> doc_id, n_shingles (long), component_id, kept, text_key
+    -> doc_id, n_shingles (long), component_id, kept, text_key, first
 
     ``component_id`` is the smallest id reachable over links, the document's own included;
-    ``kept`` marks the document that has it. ``text_key`` is ``xxhash64`` of the text.
+    ``kept`` marks the document that has it. ``text_key`` is ``xxhash64`` of the text. ``first``
+    marks one document of each group, the first by id and text key, also if others share its id.
     Buckets of up to ``small_bucket`` members are joined pairwise, larger ones in blocks of
     about ``block_rows``; the result does not depend on either.
 
@@ -301,17 +302,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .applyInArrow(_block_links, "a long, b long"))
         components = written(connected_components(links.union(across)), "near-components")
 
-    placed = (nodes.select(*content, "node", F.col("doc_id").alias("first_id"))
+    placed = (nodes.select(*content, "node", F.col("doc_id").alias("first_id"), "text_key")
               .join(components, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_content = placed.join(names, "component").select(*content, "component_id")
+    names = placed.groupBy("component").agg(F.min(F.struct(
+        F.col("first_id").isNull().alias("none"), "first_id", "text_key")).alias("top"))
+    by_content = placed.select(*content, "component").join(names, "component").select(
+        *content, F.col("top.first_id").alias("component_id"),
+        F.col("top.text_key").alias("component_key"))
+    has_id = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return features.where("n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
-        F.lit(True).alias("kept"), "text_key").unionByName(
+        F.lit(True).alias("kept"), "text_key", F.lit(True).alias("first")).unionByName(
         filled.join(by_content, content).select(
-            "doc_id", "n_shingles", "component_id",
-            F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
+            "doc_id", "n_shingles", "component_id", has_id.alias("kept"), "text_key",
+            (has_id & (F.col("text_key") == F.col("component_key"))).alias("first")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
@@ -322,7 +327,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     rows without an id that have the same text. Documents without words stay.
     """
     groups = near_duplicates(docs, id_col, text_col)
-    staying = groups.where("kept").groupBy("doc_id", "text_key").agg(
+    staying = groups.where("first").groupBy("doc_id", "text_key").agg(
         F.count("*").alias("rows"), F.max("n_shingles").alias("n_shingles"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"),
                        F.xxhash64(F.col(text_col)).alias("text_key"))

@@ -87,3 +87,14 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + star, "a long, b long")
     found = dict(connected_components(links).collect())
     assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(50)}}
+
+
+def test_one_of_each_group_stays_if_ids_are_shared_or_missing(spark):
+    words = [f"w{i}" for i in range(200)]
+    groups = {doc_id: [" ".join([f"{doc_id}{w}" for w in words] + [f"end{i}"]) for i in range(3)]
+              for doc_id in (1, 2, None)}
+    rows = [(doc_id, text) for doc_id, texts in groups.items() for text in texts]
+    rows += [(None, " ".join(f"other{w}" for w in words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [r.doc_id for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == [1, 2, None, None]
