@@ -1,11 +1,32 @@
-"""Row-set comparison of a Spark result with a DuckDB result."""
+"""The test data's folders, and row-set comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
 import datetime
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+from shoplens.sources.landing import LANDING, landing_path
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in LANDING:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('"
+                    f"{landing_path(folder, name)}')")
+    return con
+
 
 def _norm(v):
     if isinstance(v, Decimal):

@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import data_dir, duck_for
+from compare import assert_same_rows, data_dir, duck_for
 from shoplens import jobs
 from shoplens.functions import parse_date
 from shoplens.plans import anomalies

@@ -8,8 +8,7 @@ import importlib
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_dir, duck_for
+from compare import assert_same_rows, data_dir, duck_for
 from shoplens import jobs
 
 MODULES = ["shoplens.plans.sales", "shoplens.plans.growth", "shoplens.plans.bots",

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from shoplens.plans import pipeline, quality
 from shoplens.sources.csv import export_csv, read_csv
 from shoplens.sources.landing import LANDING, SHOP_TABLES, Shop

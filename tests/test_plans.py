@@ -3,7 +3,7 @@ and the SQL-shaped queries run without Python workers."""
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from shoplens import jobs
 
 

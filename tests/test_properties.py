@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import normalise
-from conftest import data_dir
+from compare import data_dir, normalise
 from shoplens import jobs
 from shoplens.functions import parse_date
 from shoplens.operators.changepoint import (_split_series, best_split, noise_variance,

@@ -5,8 +5,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_dir, duck_for
+from compare import assert_same_rows, data_dir, duck_for
 from shoplens.plans import bots, sales
 from shoplens.sources.landing import landing_path
 from shoplens.streaming import jobs as streams
