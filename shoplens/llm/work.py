@@ -1,18 +1,5 @@
 """Intermediate tables in the shared work folder."""
 
-from __future__ import annotations
+from shoplens.sources.tables import written
 
-from pyspark.sql import DataFrame
-
-from shoplens.session import run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared work folder and return it read back.
-
-    What follows reads the files, so a lost executor costs only its own tasks, and values
-    that depend on where a row was computed stay the same however often they are read.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]
