@@ -13,7 +13,9 @@ from shoplens.llm.line_cleaning import clean_documents
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_sequences
+from shoplens.llm.phrase_index import build_index, find_passages
 from shoplens.llm.pseudonyms import pseudonymised
+from shoplens.llm.resampling import resample
 from shoplens.llm.secret_scan import KINDS, scan_secrets, span_list
 from shoplens.llm.sharding import contiguous_shards
 
@@ -109,3 +111,19 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     return pseudonymised(table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that looks most like the benchmark, and all weights."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document that stand in a benchmark passage, and the items concerned."""
+    found = find_passages(build_index(table(spark, data_dir, "documents")),
+                          table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))

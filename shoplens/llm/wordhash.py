@@ -79,11 +79,11 @@ def slices(texts: pa.Array, max_bytes: int = 4 * SEGMENT_BYTES) -> Iterator[tupl
         start = end
 
 
-def word_hashes(raw: np.ndarray, bounds: np.ndarray,
-                fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, bounds: np.ndarray, fold_case: bool = False,
+                gaps: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and for each text the index of its first word.
 
-    ``fold_case`` reads A-Z as a-z.
+    ``fold_case`` reads A-Z as a-z. ``gaps`` tells for each byte whether it separates words.
     """
     hashes, first = [], np.zeros(len(bounds), np.int64)
     breaks = np.unique(bounds)
@@ -92,14 +92,14 @@ def word_hashes(raw: np.ndarray, bounds: np.ndarray,
         end = min(len(raw), start + SEGMENT_BYTES)
         while end < len(raw):  # a segment ends at white space or where a text ends
             stop = min(len(raw), end + 4096)
-            white = np.flatnonzero(_WHITE[raw[end:stop]])
+            white = np.flatnonzero(gaps[raw[end:stop]])
             end = end + int(white[0]) if len(white) else stop
             if len(white):
                 break
         part = raw[start:end]
         inner = breaks[np.searchsorted(breaks, start, "right"):np.searchsorted(breaks, end)]
         word = np.zeros(len(part) + 2, bool)
-        word[1:-1] = ~_WHITE[part]
+        word[1:-1] = ~gaps[part]
         opens = word[1:-1] & ~word[:-2]
         closes = word[1:-1] & ~word[2:]
         opens[inner - start] = word[1:-1][inner - start]
