@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (anomalies, approx, bots, explore, forecast, growth, pipeline,
-                           quality, sales, synthetic)
+from shoplens.plans import (anomalies, approx, baskets, bots, decline, explore, forecast, growth,
+                            pipeline, quality, sales, segments, synthetic)
 from shoplens.session import job_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.csv import is_written
@@ -98,8 +98,33 @@ def registration_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.registration_cohort_orders(shop.users, shop.orders)
 
 
+def sales_decline_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return decline.sales_decline_causes(shop.orders, shop.users)
+
+
+def decline_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return decline.decline_hotspots(shop.orders, shop.users)
+
+
+def monthly_category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return baskets.monthly_category_profit(shop.order_lines, shop.orders, shop.products)
+
+
 # ------------------------------------------------------------------------------ growth
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return baskets.products_bought_together(shop.order_lines, shop.orders, shop.products)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return segments.customer_segments(shop.orders, shop.users)
+
+
 def age_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.age_group_distribution(_shop(spark, data_dir).users)
 
