@@ -241,6 +241,11 @@ def clean_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.clean_channel_conversion(_shop(spark, data_dir).events)
 
 
+def bot_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return bots.bot_rings(shop.events, shop.users)
+
+
 # ------------------------------------------------------------------------- exploration
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.functions import age_group, parse_date, percent, year_month
+from shoplens.operators.components import connected_components
 from shoplens.operators.dedupe import distinct_rows
 from shoplens.operators.median import median_of_counts
 from shoplens.operators.ranking import top_k
 from shoplens.operators.traits import cohort_traits
+from shoplens.sources.tables import written
 
 SUSPECT_LOW, SUSPECT_HIGH = 991, 998
 FUNNEL_TYPES = [("add_to_cart", "cart_adds"), ("purchase", "purchases"),
@@ -373,3 +375,52 @@ SELECT channel, views, purchases,
     AS conversion_pct
 FROM a
 """
+
+
+def bot_rings(events: DataFrame, users: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """Suspected cart bots grouped into rings that signed up together and hoard the same products.
+
+    Two suspects are linked by the same sign-up day and prefecture and a product that both put in a
+    cart; a ring is all who are linked, directly or through others. Suspects without a link get no
+    row. ``common_products`` counts the products that every member hoards.
+    -> ring_id (the smallest user_id), user_id, members, registration_date, prefecture,
+    common_products
+    """
+    e, suspects = _events_and_suspects(events, suspects, "product_id")
+    adds = (e.where(_is("event_type", "add_to_cart")).select("user_id", "product_id").distinct()
+            .join(suspects.select("user_id").distinct(), "user_id", "left_semi"))
+    profiles = distinct_rows(users, "user_id", "registration_date", "prefecture")
+    hoarded = written(adds.join(profiles.where(F.col("prefecture").isNotNull()), "user_id"),
+                      "hoarded-products")
+    # All who share day, place and product are linked to the first of them, not to each other.
+    shared = ["registration_date", "prefecture", "product_id"]
+    hubs = hoarded.groupBy(*shared).agg(F.min("user_id").alias("b"))
+    rings = connected_components(hoarded.join(hubs, shared).select(F.col("user_id").alias("a"), "b"))
+    members = hoarded.join(rings.withColumnRenamed("node", "user_id"), "user_id")
+    sizes = rings.groupBy("component").agg(F.count("*").alias("members"))
+    common = (members.groupBy("component", "product_id").agg(F.count("*").alias("hoarders"))
+              .join(sizes, "component").groupBy("component", "members")
+              .agg(F.count_if(F.col("hoarders") == F.col("members")).alias("common_products")))
+    return (members.select("component", "user_id", "registration_date", "prefecture").distinct()
+            .join(common, "component")
+            .select(F.col("component").alias("ring_id"), "user_id", "members", "registration_date",
+                    "prefecture", "common_products"))
+
+
+BOT_RINGS_SQL = "WITH RECURSIVE" + _SUSPECTS_CTE + """,
+h AS (SELECT DISTINCT e.user_id, e.product_id, u.registration_date, u.prefecture
+  FROM shop_events e JOIN shop_users u ON e.user_id = u.user_id
+  WHERE e.event_type = 'add_to_cart' AND u.prefecture IS NOT NULL
+    AND e.user_id IN (SELECT user_id FROM suspects)),
+l AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM h x JOIN h y
+  ON x.registration_date = y.registration_date AND x.prefecture = y.prefecture
+  AND x.product_id = y.product_id AND x.user_id <> y.user_id),
+r AS (SELECT a AS start, b AS node FROM l UNION SELECT r.start, l.b FROM r JOIN l ON r.node = l.a),
+g AS (SELECT start AS user_id, min(node) AS ring_id FROM r GROUP BY start),
+m AS (SELECT ring_id, count(*) AS members FROM g GROUP BY ring_id),
+c AS (SELECT ring_id, product_id, count(*) AS n FROM g JOIN h ON g.user_id = h.user_id GROUP BY ALL)
+SELECT g.ring_id, g.user_id, m.members, u.registration_date, u.prefecture,
+  (SELECT count(*) FROM c WHERE c.ring_id = g.ring_id AND c.n = m.members) AS common_products
+FROM g JOIN m ON g.ring_id = m.ring_id
+JOIN (SELECT DISTINCT user_id, registration_date, prefecture FROM shop_users) u ON u.user_id = g.user_id
+"""
