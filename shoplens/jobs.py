@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (anomalies, approx, baskets, bots, decline, explore, forecast, growth,
-                            pipeline, quality, sales, segments, synthetic)
+                            pipeline, quality, recommend, sales, segments, synthetic)
 from shoplens.session import job_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.csv import is_written
@@ -120,6 +120,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(shop.order_lines, shop.orders, shop.products)
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return recommend.recommend_products(shop.events, shop.users, shop.products)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return segments.customer_segments(shop.orders, shop.users)
