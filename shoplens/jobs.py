@@ -329,9 +329,10 @@ def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
 DATABASE = "shop"
 
 
-def _lake(spark: SparkSession, data_dir: str) -> Lake:
-    """The tables of the latest refresh, which SQL reaches as ``shop.<table>``."""
-    return Lake(spark, job_dir(spark, "lake", data_dir), DATABASE)
+def _lake(spark: SparkSession, data_dir: str, database: str = DATABASE) -> Lake:
+    """The tables of the latest refresh, which SQL reaches as ``<database>.<table>``."""
+    job = "lake" if database == DATABASE else f"lake-{database}"
+    return Lake(spark, job_dir(spark, job, data_dir), database)
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +343,11 @@ def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.refresh_silver(_tables(spark, data_dir, SHOP_TABLES), _lake(spark, data_dir))
 
 
+def build_shop_database(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+    return pipeline.build_shop_database(_tables(spark, data_dir, SHOP_TABLES),
+                                        _lake(spark, data_dir, database))
+
+
 def export_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir, pipeline.EXPORTED_TABLES)
     return pipeline.export_landing_csv(tables, job_dir(spark, "landing", data_dir))
@@ -383,7 +389,7 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_bot_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _stream_dirs(spark, "stream_cart_bot_watch", data_dir)
     streams.cart_bot_watch_stream(spark, data_dir, output, checkpoint)
-    return spark.read.parquet(output)
+    return streams.watched_cart_bots(spark, output)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,13 @@ def _month_range(start: str, end: str) -> list[str]:
 def with_every_month(monthly: DataFrame, *segment: str) -> DataFrame:
     """``monthly`` with a row for each segment and each month of the data's own range.
 
-    Months run from the first to the last ``ym`` of any segment; added rows have NULL values.
+    Months run from the first to the last in which at least half as many segments have a row as in
+    a usual month, so orders with a wrong year don't stretch the range. Added rows have NULL values.
     """
-    bounds = monthly.agg(F.to_date(F.min("ym"), "yyyy-MM").alias("first"),
-                         F.to_date(F.max("ym"), "yyyy-MM").alias("last"))
+    present = monthly.where(F.col("ym").isNotNull()).groupBy("ym").agg(F.count("*").alias("_segments"))
+    usual = present.where(2 * F.col("_segments") >= present.agg(F.median("_segments")).scalar())
+    bounds = usual.agg(F.to_date(F.min("ym"), "yyyy-MM").alias("first"),
+                       F.to_date(F.max("ym"), "yyyy-MM").alias("last"))
     months = bounds.select(F.sequence("first", "last", F.expr("interval 1 month")).alias("m"))
     grid = monthly.select(*[F.col(c).alias(f"_{c}") for c in segment]).distinct().select(
         "*", F.explode(months.scalar()).alias("_month")).withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import parse_date, year_month
-from shoplens.plans.bots import FUNNEL_TYPES, flag_cart_bots
+from shoplens.plans.bots import activity_of, flag_cart_bots
 from shoplens.plans.pipeline import LAYERS, to_silver
 from shoplens.sources.landing import LANDING
 
@@ -160,34 +160,41 @@ def daily_event_counts_stream(spark: SparkSession, landing_dir: str, output_dir:
 
 
 def cart_bot_watch_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                          checkpoint: str, factor: float = 3, min_pct: float = 80,
-                          trigger: dict | None = None,
+                          checkpoint: str, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None,
                           wait: bool = True) -> StreamingQuery:
-    """Re-evaluate the batch cart-bot rule after every batch of landed events.
+    """Keep each member's activity up to date as events land, for ``watched_cart_bots``.
 
-    Streaming state holds each member's activity counts; after each batch the complete
-    activity table goes through the same rule as the batch detector and the flagged
-    members replace the published table at ``output_dir``.
+    The state holds the counts of every member, but a batch passes on only the members who had new
+    events in it. Their new counts are written under ``output_dir/batch=<n>``; a batch that is run
+    again after a failure replaces its own folder.
     """
     events = landing_stream(spark, landing_dir, "shop_events", max_files_per_trigger)
     distinct = (events.select("session_id", "user_id", "event_type")
                 .where(F.col("user_id").isNotNull()).dropDuplicates(["session_id"]))
-    activity = distinct.groupBy("user_id").agg(
-        F.count("*").alias("total_sessions"),
-        *[F.count_if(F.col("event_type") == t).alias(n) for t, n in FUNNEL_TYPES])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        members = batch.persist()  # the rule reads the activity twice
-        flag_cart_bots(members, factor, min_pct).write.mode("overwrite").parquet(output_dir)
-        members.unpersist()
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
-    query = (activity.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (activity_of(distinct).writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or _AVAILABLE_NOW)).start())
     return _run(query, wait)
 
 
+def watched_cart_bots(spark: SparkSession, output_dir: str, factor: float = 3,
+                      min_pct: float = 80) -> DataFrame:
+    """The members that the batch detector would flag now, from what the watch has written.
+
+    Counts only grow, so a member's latest ones are the largest.
+    -> user_id, total_sessions, cart_adds, purchases, abandons, views, hoarding_pct
+    """
+    changes = spark.read.parquet(output_dir)
+    counts = [c for c in changes.columns if c not in ("user_id", "batch")]
+    latest = changes.groupBy("user_id").agg(*[F.max(c).alias(c) for c in counts])
+    return flag_cart_bots(latest, factor, min_pct)
+
+
 # Reference SQL (DuckDB over the landing tables) for the final state of each job.
 STREAM_MONTHLY_SALES_SQL = """
 WITH o AS (SELECT DISTINCT order_id, total_amount,

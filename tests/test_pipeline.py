@@ -3,13 +3,15 @@
 import datetime
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir
+from compare import assert_same_rows, data_dir
+from shoplens import jobs
 from shoplens.plans import pipeline, quality
 from shoplens.sources.csv import export_csv, read_csv
-from shoplens.sources.landing import LANDING, SHOP_TABLES, Shop
+from shoplens.sources.landing import LANDING, SHOP_TABLES, Shop, landing_path
 from shoplens.sources.tables import Lake
 
 
@@ -82,3 +84,23 @@ def test_quarantine_splits_every_id(spark, landing):
         assert clean_df.count() == clean_df.select(key).distinct().count()
         assert clean_df.count() + held.count() == distinct_ids
         assert clean_df.join(held.withColumnRenamed("row_id", key), key, "left_semi").count() == 0
+
+
+def test_shop_database_has_all_tables_by_name_and_forgets_removed_rows(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    names = ["shop_users", "shop_products", "shop_orders", "shop_order_lines", "shop_events"]
+    tables = {name: pq.read_table(landing_path(data_dir("odd"), name)) for name in names}
+    for cut in (0, 40):
+        for name, table in tables.items():
+            pq.write_table(table.slice(cut), landing_path(str(folder), name))
+        found = {r.table_name: r for r in jobs.build_shop_database(spark, str(folder), "analysis").collect()}
+        assert sorted(r.layer for r in found.values()) == ["bronze"] * 5 + ["report"] * 4 + ["silver"] * 5
+        for name, row in found.items():
+            assert spark.sql(f"SELECT count(*) FROM analysis.{name}").first()[0] == row.rows > 0
+        assert found["raw_orders"].rows == found["orders"].rows == tables["shop_orders"].num_rows - cut
+        for name in ("monthly_sales", "monthly_cancel_rate", "monthly_region_sales", "top_session_users"):
+            want = getattr(jobs, name)(spark, str(folder))
+            have = spark.table(f"analysis.{name}")
+            assert have.columns == want.columns
+            assert_same_rows(have.collect(), want.collect(), name)

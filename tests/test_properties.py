@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from shoplens.operators.changepoint import (_split_series, best_split, noise_var
 from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 from shoplens.operators.median import median_of_counts
 from shoplens.plans import anomalies, approx, bots, explore, forecast, sales, synthetic
-from shoplens.sources.landing import Shop
+from shoplens.sources.landing import LANDING, Shop
 
 
 @pytest.fixture(scope="module")
@@ -246,32 +247,55 @@ def test_planted_changes_are_found_at_their_months(shop):
     assert found.change_ym == "2025-04" and found.level_after < found.level_before
 
 
-def test_later_orders_move_the_forecast(spark, shop):
-    later = spark.createDataFrame([(10**12, 1, "2026-02-03", "completed", 10**7, "web", "food")],
+def test_later_months_move_the_forecast_but_wrong_dates_do_not(spark, shop):
+    moved = shop.orders.where("order_date between '2025-12-01' and '2025-12-28'").withColumn(
+        "order_id", F.col("order_id") + 10**9).withColumn(
+        "order_date", F.concat(F.lit("2026-01"), F.substring("order_date", 8, 3)))
+    out = forecast.sales_forecast(shop.orders.unionByName(moved), horizon=1)
+    assert {r.ym for r in out.collect()} == {"2026-02"}
+    wrong = spark.createDataFrame([(10**12, 1, "2205-02-03", "completed", 10**7, "web", "food")],
                                   shop.orders.schema)
-    out = forecast.sales_forecast(shop.orders.unionByName(later), horizon=1)
-    assert {r.ym for r in out.collect()} == {"2026-03"}
-    before = forecast.sales_forecast(shop.orders).where("channel = 'web' and category = 'food'")
-    after = out.where("channel = 'web' and category = 'food'")
-    assert after.first().trend_per_month > before.first().trend_per_month
-    months = {r.ym for r in sales.segment_month_series(shop.orders.unionByName(later), shop.users)
-              .select("ym").distinct().collect()}
-    assert {"2026-01", "2026-02"} <= months
-
-
-def test_forecast_matches_numpy_least_squares(shop):
-    series = forecast.monthly_completed_sales(shop.orders)
-    fits = {(r.category, r.channel): r for r in forecast.fit_trends(series).collect()}
-    pdf = series.toPandas()
-    for (cat, ch), grp in pdf.groupby(["category", "channel"], dropna=False):
-        slope, icpt = np.polyfit(grp["t"].to_numpy(float), grp["sales"].to_numpy(float), 1)
-        key = tuple(None if isinstance(v, float) and math.isnan(v) else v for v in (cat, ch))
-        r = fits[key]
-        assert math.isclose(r.slope, slope, rel_tol=1e-6, abs_tol=1e-3)
-        assert math.isclose(r.intercept, icpt, rel_tol=1e-6, abs_tol=1e-2)
-    out = forecast.sales_forecast(shop.orders, horizon=3).collect()
-    assert {r.ym for r in out} == {"2026-01", "2026-02", "2026-03"}
-    assert all(r.forecast_sales >= 0 for r in out)
+    stray = shop.orders.unionByName(wrong)
+    assert sorted(forecast.sales_forecast(stray).collect(), key=str) == sorted(
+        forecast.sales_forecast(shop.orders).collect(), key=str)
+    months = {r.ym for r in sales.segment_month_series(stray, shop.users).select("ym").distinct().collect()}
+    assert len(months) == 24 and max(months) == "2025-12"
+
+
+def test_forecast_beats_the_same_month_of_last_year(spark):
+    """Three held-out months: the forecast is nearer, and its bounds hold about as often as told."""
+    orders = jobs.Shop(spark, data_dir("sf0.1")).orders
+    actual = forecast.monthly_completed_sales(orders).toPandas().set_index(["category", "channel", "ym"])["sales"]
+    off = plain = total = inside = n = 0
+    for r in forecast.sales_forecast(orders.where("order_date < '2025-10-01'"), horizon=3).collect():
+        if r.channel is None:
+            continue
+        sold = actual[r.category, r.channel, r.ym]
+        off += abs(r.forecast_sales - sold)
+        plain += abs(actual[r.category, r.channel, r.ym.replace("2025", "2024")] - sold)
+        total += sold
+        inside += r.low_sales <= sold <= r.high_sales
+        n += 1
+    assert n == 72 and off < 0.15 * total and off < 0.5 * plain
+    assert 0.65 <= inside / n <= 1
+
+
+def test_seasons_and_levels_are_recovered(spark):
+    """Four made-up years with a strong December, and a level that doubles at the end."""
+    rows, n = [], 0
+    for t in range(48):
+        days = pd.Period(f"{2020 + t // 12}-{t % 12 + 1:02d}").days_in_month
+        for _ in range(days):
+            n += 1
+            rows.append((n, 1, f"{2020 + t // 12}-{t % 12 + 1:02d}-01", "completed",
+                         (100 + 100 * (t % 12 == 11)) * (1 + (t >= 40)), "web", "food"))
+    orders = spark.createDataFrame(rows, LANDING["shop_orders"].schema)
+    found = {r.ym: r for r in forecast.sales_forecast(orders, horizon=12).collect()}
+    assert abs(found["2024-02"].forecast_sales / (200 * 29) - 1) < 0.15
+    assert 1.5 < found["2024-12"].forecast_sales / found["2024-10"].forecast_sales < 2.1
+    assert forecast.sales_forecast(orders.limit(0)).count() == 0
+    one = forecast.sales_forecast(orders.where("order_date = '2020-01-01'"), horizon=2).collect()
+    assert [round(r.forecast_sales) for r in one] == [2900, 3100]
 
 
 def test_generated_shop_keeps_invariants(spark, shop):

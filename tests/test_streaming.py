@@ -1,13 +1,15 @@
 """Streaming jobs: results equal the batch queries after all files land, across restarts."""
 
+import shutil
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, data_dir, duck_for
 from shoplens.plans import bots, sales
-from shoplens.sources.landing import landing_path
+from shoplens.sources.landing import LANDING, landing_path
 from shoplens.streaming import jobs as streams
 
 PARTS = 3
@@ -75,7 +77,7 @@ def test_stream_jobs_survive_restart(spark, split_landing):
                      duck.sql(streams.STREAM_MONTHLY_SALES_SQL).fetchall())
     assert_same_rows(spark.read.parquet(f"{work}/daily").collect(),
                      duck.sql(streams.STREAM_DAILY_EVENT_COUNTS_SQL).fetchall())
-    assert_same_rows(spark.read.parquet(f"{work}/bots").collect(),
+    assert_same_rows(streams.watched_cart_bots(spark, f"{work}/bots").collect(),
                      duck.sql(bots.DETECT_CART_BOTS_SQL).fetchall())
     assert_same_rows(spark.read.parquet(f"{work}/dedupe").collect(),
                      duck.sql(streams.STREAM_DEDUPE_EVENTS_SQL).fetchall())
@@ -84,3 +86,22 @@ def test_stream_jobs_survive_restart(spark, split_landing):
     assert_same_rows(report, duck.sql(streams.INCREMENTAL_REFRESH_SQL).fetchall())
     monthly_batch = duck.sql(sales.MONTHLY_SALES_SQL).fetchall()
     assert len(monthly_batch) == spark.read.parquet(f"{work}/monthly").count()
+
+
+def test_bot_watch_writes_changed_members_and_agrees_after_each_batch(spark, split_landing):
+    """After each arrival the watch flags whom the batch detector flags in all that has landed."""
+    folder, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="watch-")
+    arrivals = sorted(path for part in split_landing for path in Path(part).glob("shop_events-*"))
+    seen = None
+    for batch, path in enumerate(arrivals):
+        shutil.copy(path, folder)
+        streams.cart_bot_watch_stream(spark, folder, f"{work}/output", f"{work}/checkpoint")
+        landed = spark.read.schema(LANDING["shop_events"].schema).parquet(f"{folder}/*.parquet")
+        assert_same_rows(streams.watched_cart_bots(spark, f"{work}/output").collect(),
+                         bots.detect_cart_bots(landed).collect())
+        new = spark.read.parquet(str(path)).where("user_id IS NOT NULL")
+        if seen is not None:
+            new = new.join(seen, "session_id", "left_anti")
+        changed = spark.read.parquet(f"{work}/output/batch={batch}")
+        assert changed.count() == new.select("user_id").distinct().count()
+        seen = landed.select("session_id")
