@@ -38,3 +38,10 @@ def month_index(ym: Column | str) -> Column:
     """Months since 0000-01 for ``yyyy-MM`` text, so that month arithmetic is integer arithmetic."""
     ym = _col(ym)
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int") - 1
+
+
+def microseconds(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, whatever the session's zone."""
+    ts = _col(ts)
+    minutes = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")

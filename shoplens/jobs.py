@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import (anomalies, approx, baskets, bots, decline, explore, forecast, growth,
-                            pipeline, quality, recommend, sales, segments, synthetic)
+                            pipeline, quality, recommend, sales, segments, synthetic,
+                            weblog)
 from shoplens.session import job_dir
 from shoplens.streaming import jobs as streams
 from shoplens.sources.csv import is_written
@@ -251,6 +252,25 @@ def bot_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.bot_rings(shop.events, shop.users)
 
 
+# ----------------------------------------------------------------------------- web log
+
+def storefront_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weblog.storefront_visits(_shop(spark, data_dir).clicks)
+
+
+def attribute_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = _shop(spark, data_dir)
+    return weblog.attribute_orders(shop.clicks, shop.orders)
+
+
+def flooding_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weblog.flooding_addresses(_shop(spark, data_dir).clicks)
+
+
+def cart_stock_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weblog.cart_stock_holds(_shop(spark, data_dir).clicks)
+
+
 # ------------------------------------------------------------------------- exploration
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:

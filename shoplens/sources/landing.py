@@ -1,8 +1,8 @@
 """The shop's landing tables.
 
-Six Parquet tables land in one folder, one ``<name>.parquet`` dataset each. Columns are
+Seven Parquet tables land in one folder, one ``<name>.parquet`` dataset each. Columns are
 as landed: dates are still text, enums are unchecked, and re-sent rows repeat an earlier
-row exactly. For the five shop tables a row's id decides the whole row, so copies can be
+row exactly. For the shop's tables a row's id decides the whole row, so copies can be
 removed with a plain ``distinct`` over any projection that keeps the id.
 
 Every table is read with a declared schema, so Spark infers nothing and a scan reads only
@@ -49,6 +49,10 @@ LANDING: dict[str, LandingTable] = {t.name: t for t in [
         ("session_id", LongType()), ("user_id", LongType()), ("product_id", LongType()),
         ("category", StringType()), ("event_type", StringType()),
         ("session_date", StringType()), ("channel", StringType()))),
+    LandingTable("shop_clicks", "click_id", _schema(
+        ("click_id", LongType()), ("clicked_at", TimestampNTZType()), ("visitor_id", LongType()),
+        ("user_id", LongType()), ("address", StringType()), ("action", StringType()),
+        ("product_id", LongType()), ("order_id", LongType()), ("campaign", StringType()))),
     LandingTable("taxi_trips", None, _schema(
         ("pickup_ts", TimestampNTZType()), ("dropoff_ts", TimestampNTZType()),
         ("trip_distance", DoubleType()), ("fare_amount", DoubleType()),
@@ -98,6 +102,10 @@ class Shop:
     def events(self) -> DataFrame:
         return self.table("shop_events")
 
+    @cached_property
+    def clicks(self) -> DataFrame:
+        return self.table("shop_clicks")
+
     @cached_property
     def trips(self) -> DataFrame:
         return self.table("taxi_trips")

@@ -12,7 +12,7 @@ from compare import assert_same_rows, data_dir, duck_for
 from shoplens import jobs
 
 MODULES = ["shoplens.plans.sales", "shoplens.plans.baskets", "shoplens.plans.segments",
-           "shoplens.plans.decline", "shoplens.plans.growth", "shoplens.plans.bots",
+           "shoplens.plans.decline", "shoplens.plans.weblog", "shoplens.plans.growth", "shoplens.plans.bots",
            "shoplens.plans.explore", "shoplens.plans.quality", "shoplens.streaming.jobs"]
 EMPTY_OK = {"suspect_order_counts"}
 
