@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-_GAP = r"\s。、，！？；："
+#: What sets words apart. Only ASCII, since Java then tests characters with one table look-up.
+_GAP = r"\x00-\x20,.;:!?"
 #: A leaf: some short words, then one of five characters or more, with what sets it apart. Its
 #: parts are bounded, so texts without gaps have leaves too.
 LEAF = rf"(?:[^{_GAP}]{{1,4}}[{_GAP}]+){{0,8}}(?:[^{_GAP}]{{1,32}}[{_GAP}]*|[{_GAP}]+)"
+#: Marks that end a leaf in scripts without spaces: the ideographic comma and full stop.
+_MARKS = "、。"
 #: Hexadecimal digits of a leaf's digest that a fingerprint lists.
 LEAF_DIGITS = 8
 ROOT_DIGITS = 64
@@ -31,9 +34,14 @@ def fingerprint(text: Column) -> Column:
     sets paragraphs apart. Equal texts have equal fingerprints. NULL counts as empty, and texts
     of any length are covered whole.
     """
+    def runs(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(LEAF), F.lit(0))
+
     def paragraph_leaves(paragraph: Column) -> Column:
-        runs = F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0))
-        return F.transform(runs, lambda leaf: F.sha2(leaf, 256))
+        marked = paragraph.contains(_MARKS[0]) | paragraph.contains(_MARKS[1])
+        parts = F.split(paragraph, f"(?<=[{_MARKS}])", -1)
+        found = F.when(marked, F.flatten(F.transform(parts, runs))).otherwise(runs(paragraph))
+        return F.transform(found, lambda leaf: F.sha2(leaf, 256))
 
     sections = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n\n", -1),
@@ -60,22 +68,15 @@ def likeness(one: Column, other: Column) -> Column:
     """How alike two fingerprints are: 1 for equal roots, else the share of common leaves.
 
     The share is twice the common leaves over the leaves of both, and 0 when either has none.
-    Fingerprints may also be unpacked ones.
     """
-    common = F.size(F.array_intersect(leaves(one), leaves(other)))
-    total = F.size(leaves(one)) + F.size(leaves(other))
-    root = lambda print_: F.left(print_, F.lit(ROOT_DIGITS))
-    return F.when(root(one) == root(other), 1.0).otherwise(
-        F.coalesce(2.0 * common / F.nullif(total, F.lit(0)), F.lit(0.0)))
-
+    def share(both: Column) -> Column:
+        common = F.size(F.array_intersect(both["one"], both["other"]))
+        return 2.0 * common / F.nullif(F.size(both["one"]) + F.size(both["other"]), F.lit(0))
 
-def packed(print_: Column) -> Column:
-    """Root and leaves of a fingerprint in half the bytes, without the places of paragraphs."""
-    return F.unhex(F.translate(print_, "/,", ""))
-
-
-def unpacked(packed_print: Column) -> Column:
-    return F.lower(F.hex(packed_print))
+    # As the element of an array, the leaves are extracted once for all uses.
+    found = F.transform(F.array(F.struct(leaves(one).alias("one"), leaves(other).alias("other"))), share)
+    root = lambda print_: F.left(print_, F.lit(ROOT_DIGITS))
+    return F.when(root(one) == root(other), 1.0).otherwise(F.coalesce(found[0], F.lit(0.0)))
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shoplens.llm.merkle import changed_paragraphs, fingerprint, likeness, packed, unpacked
+from shoplens.llm.merkle import changed_paragraphs, fingerprint, likeness
 
 
 def test_fingerprints_are_equal_for_equal_texts_only(spark):
@@ -32,13 +32,27 @@ def test_edits_are_found_where_they_are(spark):
 def test_short_texts_and_insertions_keep_most_leaves(spark):
     long = " ".join(f"Sentence number {i} tells of a different thing." for i in range(100))
     short = "The harbour was quiet that morning, and nobody saw the boat leave."
-    pairs = [(long, "X" + long, 0.98), (long, "One more word " + long, 0.98),
+    unspaced = "".join(f"第{i}文は、それぞれ違うことを述べている。" for i in range(100))
+    pairs = [(unspaced, "新" + unspaced, 0.95), (long, "X" + long, 0.98), (long, "One more word " + long, 0.98),
              (short, short[:len(short) // 2] + "something else entirely follows", 0.3)]
     found = spark.createDataFrame(pairs, "a string, b string, least double").select(
         "least", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).select(
-        "least", likeness(F.col("a"), F.col("b")).alias("near"),
-        likeness(F.col("a"), unpacked(packed(F.col("b")))).alias("packed")).collect()
-    assert all(r.least <= r.near < 1 and r.packed == r.near for r in found), found
+        "least", likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    assert all(r.least <= r.near < 1 for r in found), found
+
+
+def test_likeness_is_the_share_of_common_leaves(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["harbour", "silent", "morning", "of", "a", "boat"]) for _ in range(rng.randrange(40)))
+             for _ in range(60)]
+    rows = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string").select(
+        fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b")).select(
+        "a", "b", likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    for row in rows:
+        one, other = ({p[i:i + 8] for p in [row[k][64:].replace("/", "").replace(",", "")]
+                       for i in range(0, len(p), 8)} for k in ("a", "b"))
+        want = 2 * len(one & other) / max(1, len(one) + len(other))
+        assert row.near == (1 if row.a == row.b else want)
 
 
 def test_likeness_of_empty_and_other_texts(spark):
