@@ -13,9 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens.llm.work import written
+from shoplens.operators.ranks import total_before
+from shoplens.session import ship_package
 
 #: The weights of the sources by name, repeating.
 WEIGHTS = (3, 1, 2)
@@ -27,24 +30,28 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def share_out(total: float, sizes: Sequence[int], weights: Sequence[float],
-              most: float) -> list[float]:
-    """Split ``total`` by weight, no share above ``most`` times its size.
+def source_targets(sources: DataFrame, weights: Sequence[float], share: float,
+                   most: float) -> DataFrame:
+    """``sources`` (source, size) with its place by name, NULL last, and ``target``.
 
-    What a share can't take goes to the others by weight until none is above its limit.
+    Together the targets are ``share`` of all sizes. Each is its weight times a common level or, if
+    that is less, ``most`` times its size. The level follows from running totals over the sources,
+    from the one that reaches its limit first.
     """
-    limits = [most * size for size in sizes]
-    shares, open_, left = [0.0] * len(sizes), set(range(len(sizes))), total
-    while open_:
-        weight = sum(weights[i] for i in open_)
-        full = {i for i in open_ if left * weights[i] >= limits[i] * weight}
-        for i in full or open_:
-            shares[i] = limits[i] if full else left * weights[i] / weight
-        if not full:
-            break
-        left -= sum(limits[i] for i in full)
-        open_ -= full
-    return shares
+    ordered = total_before(sources, F.lit(1), [F.asc_nulls_last("source")], "number")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("number") % len(weights)).cast("int"))
+    limits = ordered.select("source", "size", "number", weight.alias("weight"),
+                            (F.col("size") * float(most)).alias("limit"))
+    order = [F.col("limit") / F.col("weight"), F.col("number")]
+    filled = total_before(total_before(limits, "limit", order, "full"), "weight", order, "lighter")
+    sums = filled.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+    level = (share * sums.select("size").scalar() - F.col("full")) / (
+        sums.select("weight").scalar() - F.col("lighter"))
+    levels = filled.withColumn("level", level)
+    reached = levels.where(F.col("level") * F.col("weight") <= F.col("limit")).agg(
+        F.min_by("level", "lighter")).scalar()
+    return levels.select("source", "size", "number", F.least(
+        F.col("limit"), F.coalesce(reached, F.lit(float("inf"))) * F.col("weight")).alias("target"))
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -58,10 +65,38 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
                            split_quotas(quotas - drawn, shards - left, rng)])
 
 
-def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: float = 2.0,
-                weights: Sequence[float] = WEIGHTS, block_words: int = 1 << 18, seed: int = 7,
-                source_col: str = "source", text_col: str = "text",
-                id_col: str = "doc_id") -> DataFrame:
+def _deal(shards: int, seed: int):
+    """Block quotas of some sources -> the shards that draw each block, once per pass."""
+    def deal(table: pa.Table) -> pa.Table:
+        table = table.sort_by("number")
+        blocks, extra, passes = (table[c].to_numpy() for c in ("blocks", "extra", "passes"))
+        numbers = table["number"].to_pylist()
+        dealt = split_quotas(passes * blocks + extra, shards,
+                             np.random.default_rng([seed, *numbers[:1]]))
+        out = []
+        for i, number in enumerate(numbers):
+            drawn = np.repeat(np.arange(shards, dtype=np.int32), dealt[:, i])
+            # Pass after pass over the source: block b is drawn as number b, blocks + b and so on.
+            times = passes[i] + (np.arange(blocks[i]) < extra[i])
+            ends = np.append(0, np.cumsum(times))
+            nth = np.arange(ends[-1]) - np.repeat(ends[:-1], times)
+            block = np.repeat(np.arange(blocks[i]), times)
+            out.append(pa.table({
+                "number": np.full(blocks[i], number), "block": np.arange(blocks[i]),
+                "drawn": pa.ListArray.from_arrays(ends.astype(np.int32), drawn[nth * blocks[i] + block])}))
+        return pa.concat_tables(out)
+    return deal
+
+
+#: Words in an output shard, about 25 MB of text, and blocks that a shard draws of each source.
+SHARD_WORDS, BLOCKS_PER_SHARD = 1 << 22, 4
+#: Sources times shards that one task splits.
+SPLIT_CELLS = 1 << 22
+
+
+def mix_sources(docs: DataFrame, shards: int | None = None, share: float = 1.5, most: float = 2.0,
+                weights: Sequence[float] = WEIGHTS, seed: int = 7, source_col: str = "source",
+                text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Decide how many words of every document the mix takes, and where they go.
 
     -> doc (the whole input row), size, source_size, target, taken, shards
@@ -72,60 +107,57 @@ def mix_sources(docs: DataFrame, shards: int = 64, share: float = 1.5, most: flo
     so a source misses its target by half of that document at most. ``shards`` lists the output
     shard of each time a document is taken, and ``taken`` counts its words over all of them.
 
-    The plan holds one row per source on the driver. Reruns give the same mix. Documents
-    without text have size 0 and take part without adding words. Rows that are equal in id and
-    text are separate documents that may be taken a different number of times. No rows give no
-    rows.
+    Without a number of ``shards`` there is one for every SHARD_WORDS of the mix. Each draws about
+    BLOCKS_PER_SHARD blocks of every source, as far as that has documents enough. The plan is kept
+    in tables, so there may be any number of sources. Reruns give the same mix. Documents without
+    text have size 0 and take part without adding words. Rows that are equal in id and text are
+    separate documents that may be taken a different number of times. No rows give no rows.
     """
-    spark = docs.sparkSession
+    ship_package(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(source_col).cast("string").alias("source"),
         word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order"))
-    sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(),
-                     key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["size"] for r in sources]
-    targets = share_out(share * sum(sizes), sizes,
-                        [weights[i % len(weights)] for i in range(len(sizes))], most)
-    plan = []
-    for number, (row, target) in enumerate(zip(sources, targets)):
-        passes = int(round(target) // row["size"]) if row["size"] else 0
-        plan.append((row["source"], number, row["size"], target, passes,
-                     round(target) - passes * row["size"], max(1, -(-row["size"] // block_words))))
-    planned = spark.createDataFrame(
-        plan, "source string, number int, source_size long, target double, passes int, "
-        "more long, blocks long")
-
-    #: A block is a range of the source's random order.
-    rows = (rows.withColumnRenamed("source", "name")
-            # The plan is broadcast: its rows, one per source, are on the driver already.
-            .join(F.broadcast(planned), F.col("name").eqNullSafe(F.col("source")))
-            .drop("name", "source")
-            .withColumn("block", F.expr("shiftrightunsigned(order, 32) * blocks div 4294967296")))
-    before = Window.partitionBy("number").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
+    sources = written(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")),
+                      "mix-sources")
+    if shards is None:
+        total = sources.agg(F.sum("size")).first()[0] or 0
+        shards = max(1, round(share * total / SHARD_WORDS))
+    same = F.col("source").eqNullSafe(F.col("name"))
+    counts = sources.select(F.col("source").alias("name"), F.least(
+        "docs", F.lit(BLOCKS_PER_SHARD * shards)).cast("long").alias("blocks"))
+    wanted = F.round("target").cast("long")
+    passes = F.coalesce(F.expr("try_divide(wanted, size)").cast("long"), F.lit(0))
+    planned = written(
+        source_targets(sources.select("source", "size"), weights, share, most).join(counts, same)
+        .withColumn("wanted", wanted).withColumn("passes", passes)
+        .select("name", "number", F.col("size").alias("source_size"), "target", "passes",
+                (F.col("wanted") - F.col("passes") * F.col("size")).alias("more"), "blocks"), "mix-plan")
+
+    #: A block is a range of the source's random order. Written tables have a known size: Spark
+    #: broadcasts small ones, and the documents stay put.
+    rows = rows.join(planned, same).drop("name", "source").withColumn(
+        "block", F.expr("shiftrightunsigned(order, 32) * blocks div 4294967296"))
+    before = Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = written(
         rows.groupBy("number", "block", "more").agg(F.sum("size").alias("words"))
         .withColumn("left", F.col("more") - F.coalesce(F.sum("words").over(before), F.lit(0))),
         "mix-blocks")
     #: Blocks drawn once more than the passes say; of the last, only the first documents.
-    extra = {r["number"]: r["n"] for r in blocks.where("left > 0").groupBy("number").agg(
-        (F.max("block") + 1).alias("n")).collect()}
-    quotas = np.array([passes * n_blocks + extra.get(number, 0)
-                       for _, number, _, _, passes, _, n_blocks in plan], np.int64)
-    dealt = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(0)
-    ends = spark.createDataFrame([(i, dealt[:, i].tolist()) for i in range(len(plan))],
-                                 "number int, ends array<long>")
-    # A written table has a known size: a small one is broadcast, and the documents stay put.
-    blocks = written(blocks.select("number", "block", "left", "words").join(ends, "number"),
-                     "mix-blocks")
+    extra = blocks.where("left > 0").groupBy("number").agg((F.max("block") + 1).alias("extra"))
+    groups = max(1, planned.count() * shards * BLOCKS_PER_SHARD // SPLIT_CELLS)
+    dealt = (planned.select("number", "passes", "blocks").join(extra, "number", "left")
+             .withColumn("extra", F.coalesce("extra", F.lit(0)).cast("long"))
+             .groupBy(F.pmod("number", F.lit(groups)).alias("part"))
+             .applyInArrow(_deal(shards, seed), "number long, block long, drawn array<int>"))
+    blocks = written(blocks.select("number", "block", "left", "words").join(
+        dealt, ["number", "block"]), "mix-blocks")
     rows = rows.join(blocks, ["number", "block"])
 
     def taken(rows: DataFrame, again: Column) -> DataFrame:
-        return rows.withColumn("draws", F.col("passes") + again.cast("int")).select(
+        return rows.withColumn("draws", F.col("passes") + again.cast("long")).select(
             "doc", "size", "source_size", "target", (F.col("draws") * F.col("size")).alias("taken"),
-            F.expr("transform(filter(sequence(0, passes), p -> p < draws), "
-                   "p -> size(filter(ends, e -> e <= p * blocks + block)))").alias("shards"))
+            F.slice("drawn", F.lit(1), F.col("draws").cast("int")).alias("shards"))
 
     last = (F.col("left") > 0) & (F.col("left") < F.col("words"))
     inside = Window.partitionBy("number", "block").orderBy("order").rowsBetween(

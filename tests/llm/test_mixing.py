@@ -4,12 +4,31 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.llm.mixing import mix_sources, mixed_documents, share_out, split_quotas
+from compare import data_dir
+from shoplens.llm import mixing
+from shoplens.llm.mixing import mix_sources, mixed_documents, source_targets, split_quotas
 
 SCHEMA = "doc_id long, text string, source string, size long, target string"
 
 
+def share_out(total, sizes, weights, most):
+    """Split ``total`` by weight; what a share can't take goes to the others until none is above."""
+    limits = [most * size for size in sizes]
+    shares, open_, left = [0.0] * len(sizes), set(range(len(sizes))), total
+    while open_:
+        weight = sum(weights[i] for i in open_)
+        full = {i for i in open_ if left * weights[i] >= limits[i] * weight}
+        for i in full or open_:
+            shares[i] = limits[i] if full else left * weights[i] / weight
+        if not full:
+            break
+        left -= sum(limits[i] for i in full)
+        open_ -= full
+    return shares
+
+
 def _documents(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 7 % 90)), source, 1, "x")
             for i, source in enumerate(["a"] * 300 + ["b"] * 60 + ["c"] * 10 + [None] * 40)]
@@ -20,7 +39,7 @@ def _documents(spark):
 
 def test_every_source_ends_as_near_its_target_as_whole_documents_allow(spark):
     docs, rows = _documents(spark)
-    mix = mix_sources(docs, shards=8, block_words=500).select(
+    mix = mix_sources(docs, shards=8).select(
         "doc.doc_id", "doc.source", "size", "source_size", "target", "taken", "shards").collect()
     assert len(mix) == len(rows)
     sizes, taken, longest = Counter(), Counter(), Counter()
@@ -36,7 +55,7 @@ def test_every_source_ends_as_near_its_target_as_whole_documents_allow(spark):
     names = ["a", "b", "c", "empty", None]
     expected = share_out(1.5 * sum(sizes.values()), [sizes[n] for n in names], [3, 1, 2, 3, 1], 2)
     assert {r.source: r.target for r in mix} == pytest.approx(dict(zip(names, expected)))
-    again = mix_sources(docs, shards=8, block_words=500).select(
+    again = mix_sources(docs, shards=8).select(
         "doc.doc_id", "doc.source", "size", "source_size", "target", "taken", "shards").collect()
     assert sorted(map(str, mix)) == sorted(map(str, again))
 
@@ -69,10 +88,29 @@ def test_the_last_document_is_taken_whole_or_not_at_all(spark, size, times):
     assert found[1].taken == times * 1000 and len(found[1].shards) == times
 
 
-def test_shares_reach_their_limits_in_turn():
-    assert share_out(150, [100], [1], 2) == [150]
-    assert share_out(150, [10, 90], [3, 1], 2) == [20, 130]
-    assert share_out(0, [0, 0], [3, 1], 2) == [0, 0]
+def test_targets_equal_resharing_in_turn(spark):
+    rng = np.random.default_rng(4)
+    for sizes in ([100], [10, 90], [0, 0], rng.integers(0, 50, 40) ** 3, [7] * 9):
+        sizes = [int(n) for n in sizes]
+        rows = [(f"s{i:03d}" if i else None, n) for i, n in enumerate(sizes)]
+        found = source_targets(spark.createDataFrame(rows, "source string, size long"), (3, 1, 2), 1.5, 2).collect()
+        order = [*range(1, len(sizes)), 0]  # NULL comes last
+        want = share_out(1.5 * sum(sizes), [sizes[i] for i in order], [(3, 1, 2)[k % 3] for k in range(len(sizes))], 2)
+        assert {r.source: r.target for r in found} == pytest.approx(
+            {rows[i][0]: target for i, target in zip(order, want)})
+
+
+def test_every_shard_mixes_nearly_all_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1 << 18)
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
+    shards = defaultdict(Counter)
+    for row in mix_sources(docs).select("doc.source", "size", F.explode("shards").alias("shard")).collect():
+        shards[row.shard][row.source] += row["size"]
+    n_sources = docs.select("source").distinct().count()
+    assert len(shards) > 10 and n_sources > 10
+    assert min(len(found) for found in shards.values()) >= 0.9 * n_sources
+    words = [sum(found.values()) for found in shards.values()]
+    assert max(words) < 2 * np.median(words)
 
 
 def test_quotas_are_split_whole():
