@@ -184,20 +184,24 @@ def train(labelled: DataFrame, vocabulary: list[str], sample: int = 1000, rounds
           lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Learn piece probabilities from about ``sample`` labelled texts of each language.
 
-    Texts are chosen by a hash of their content. Rows without a text or a language are not
+    Texts are chosen by a hash of their content, and each counts once, however often it is
+    repeated. How common a language is goes by all rows. Rows without a text or a language are not
     used. The driver receives one number per language and piece.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        "lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+        "lang is not null and text is not null").withColumn("key", F.xxhash64("text"))
+    copies = rows.groupBy("lang", "key").agg(F.count("*").alias("rows"))
+    counts = copies.groupBy("lang").agg(F.sum("rows").alias("rows"), F.count("*").alias("texts")).collect()
+    sizes = {r.lang: r["rows"] for r in counts}
+    texts = {r.lang: r["texts"] for r in counts}
     languages = sorted(sizes)
     chances = {lang: np.full(len(vocabulary), 1 / len(vocabulary)) for lang in languages}
     if languages:
         share = F.create_map(*[F.lit(x) for lang in languages
-                               for x in (lang, min(1.0, sample / sizes[lang]))])
-        chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-                            < share[F.col("lang")] * 1_000_000)
+                               for x in (lang, min(1.0, sample / texts[lang]))])
+        chosen = rows.where(F.pmod("key", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+        chosen = chosen.dropDuplicates(["lang", "key"]).select("lang", "text")
         words = written(chosen.mapInArrow(_count_words, "lang string, word string, n long")
                         .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
         for _ in range(rounds):

@@ -64,3 +64,14 @@ def test_nothing_to_learn_from(spark):
 
 def test_long_words_are_scored_in_parts():
     assert text_words("Ab " + "c" * 70) == ["ab", "c" * 31, "c" * 31, "c" * 8]
+
+
+def test_much_copied_texts_are_learned_once(spark):
+    """24 made-up languages, each with one text in thousands of copies."""
+    texts = {f"l{i:02d}": " ".join(f"{chr(97 + i)}{chr(97 + (i + k) % 26)}" * 2 for k in range(12)) for i in range(24)}
+    rows = [(lang, text) for lang, text in texts.items()]
+    copies = spark.createDataFrame(rows, "lang string, text string").crossJoin(spark.range(3000)).drop("id")
+    letters = [chr(97 + i) + chr(97 + k) for i in range(26) for k in range(26)] + [chr(97 + i) for i in range(26)]
+    model = train(copies, letters)
+    found = identify_languages(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()
+    assert all(r.lang_pred == r.doc_id for r in found) and len(found) == 24
