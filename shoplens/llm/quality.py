@@ -165,8 +165,9 @@ def _strength(groups: DataFrame, good: str, n: str, mean: Column) -> float:
 def site_posteriors(scored: DataFrame, prior: float) -> tuple[DataFrame, float]:
     """Shrunken shares of good documents from (host, path, evidence).
 
-    -> host, path, path_n, path_good (expected good documents), host_share (posterior share of
-    the host); and how many documents' worth the host's share weighs in that of a path
+    -> host, path, path_n, path_good (expected good documents), host_n, host_good (those of the
+    host, with the documents that the corpus's share stands for), host_share (posterior share of the
+    host); and how many documents' worth the host's share weighs in that of a path
     """
     odds = float(np.log(prior / (1 - prior)))
     paths = written(scored.groupBy("host", "path").agg(
@@ -175,8 +176,9 @@ def site_posteriors(scored: DataFrame, prior: float) -> tuple[DataFrame, float]:
     hosts = paths.groupBy("host").agg(F.sum("path_n").alias("n"), F.sum("path_good").alias("good"))
     mean = paths.agg(F.sum("path_good") / F.sum("path_n")).first()[0] or prior
     weight = _strength(hosts, "good", "n", F.lit(mean))
-    hosts = hosts.select(F.col("host").alias("of_host"), (
-        (F.col("good") + mean * weight) / (F.col("n") + weight)).alias("host_share"))
+    hosts = hosts.select(F.col("host").alias("of_host"), (F.col("n") + weight).alias("host_n"),
+                         (F.col("good") + mean * weight).alias("host_good"))
+    hosts = hosts.withColumn("host_share", F.col("host_good") / F.col("host_n"))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host")
     # A written table has a known size: a small one is broadcast, and the documents stay put.
     paths = written(paths, "quality-sites")
@@ -190,7 +192,8 @@ def classify(docs: DataFrame, model: QualityModel, host: Column, path: Column,
     -> doc (the whole input row), evidence, site_share, quality (0 to 1), kept
 
     ``evidence`` is the log-likelihood ratio from the text alone. ``site_share`` is the
-    posterior share of good documents on the path, leaving out the document itself. ``quality``
+    posterior share of good documents on the path, leaving out the document itself there and on its
+    host, so that a document alone on its host is judged by its text and the corpus. ``quality``
     combines the two, and ``kept`` says whether it reaches ``threshold``.
 
     NULL and empty texts have features of 0 and are judged like any other. NULL hosts and
@@ -207,7 +210,8 @@ def classify(docs: DataFrame, model: QualityModel, host: Column, path: Column,
 
     sites, strength = site_posteriors(scored(rows.drop("doc")), model.prior)
     own = _probability(F.col("evidence") + float(np.log(model.prior / (1 - model.prior))))
-    share = ((F.col("path_good") - own + F.col("host_share") * strength)
+    others = (F.col("host_good") - own) / (F.col("host_n") - 1)
+    share = ((F.col("path_good") - own + others * strength)
              / (F.col("path_n") - 1 + strength))
     share = F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), share))
     sites = sites.withColumnsRenamed({"host": "site_host", "path": "site_path"})

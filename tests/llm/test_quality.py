@@ -59,3 +59,42 @@ def test_no_labels_keep_every_document(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = train(docs, labels)
     assert classify(docs, model, F.col("source"), F.col("host")).first().kept
+
+
+def test_site_shares_leave_the_document_out(spark):
+    """Against plain loops over the other documents, with hosts and paths of a single document."""
+    model = fit(text_features_of(["a b c. d e f."] * 20 + ["x*** y### z%%%"] * 20),
+                np.r_[np.ones(20), np.zeros(20)])
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.choice(["a b c. d e f.", "x*** y### z%%%", "a b### c."]), f"path{rng.integers(3)}",
+             f"host{rng.integers(6)}", None, None) for i in range(80)]
+    rows += [(900, "a b c. d e f.", "only", "good", None, None), (901, "x*** y### z%%%", "only", "bad", None, None)]
+    rows = [(r[0], str(r[1]), *r[2:]) for r in rows]
+    found = {r.doc.doc_id: r for r in classify(
+        spark.createDataFrame(rows, SCHEMA), model, F.col("host"), F.col("source")).collect()}
+    odds = np.log(model.prior / (1 - model.prior))
+    good = {i: 1 / (1 + np.exp(-r.evidence - odds)) for i, r in found.items()}
+    mean = np.mean(list(good.values()))
+
+    def strength(groups, means):
+        n = np.array([len(g) for g in groups], float)
+        noise = np.array(means) * (1 - np.array(means))
+        share = np.array([np.mean(g) for g in groups])
+        between = (np.sum(n * (share - means) ** 2) - (noise.sum() - np.sum(n * noise) / n.sum())) / (
+            n.sum() - np.sum(n * n) / n.sum())
+        return min(1e6, max(1.0, noise.mean() / max(between, 1e-9) - 1))
+
+    host, path = {}, {}
+    for i, _, source, name, *_ in rows:
+        host.setdefault(name, []).append(i)
+        path.setdefault((name, source), []).append(i)
+    weight = strength([[good[i] for i in ids] for ids in host.values()], [mean] * len(host))
+    shares = {h: (sum(good[i] for i in ids) + mean * weight) / (len(ids) + weight) for h, ids in host.items()}
+    inner = strength([[good[i] for i in ids] for ids in path.values()], [shares[h] for h, _ in path])
+    for i, _, source, name, *_ in rows:
+        near = [good[k] for k in host[name] if k != i]
+        same = [good[k] for k in path[name, source] if k != i]
+        of_host = (sum(near) + mean * weight) / (len(near) + weight)
+        want = (sum(same) + of_host * inner) / (len(same) + inner)
+        assert abs(found[i].site_share - np.clip(want, 1e-4, 1 - 1e-4)) < 1e-9
+    assert abs(found[900].site_share - mean) < 1e-9 and abs(found[901].site_share - mean) < 1e-9
