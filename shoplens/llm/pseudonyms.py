@@ -1,14 +1,13 @@
 """Personal data replaced by pseudonyms of the same format.
 
 Numbers, dates, addresses of machines and e-mail addresses are permuted by a keyed Feistel
-network within their format: a card number stays a card number with a right check digit, a
-date stays a date. Equal values get equal pseudonyms in every document, so records stay linked,
+network within their format: card and account numbers keep right check digits, a date stays a
+date. Equal values get equal pseudonyms in every document, so records stay linked,
 and the holder of the key can reverse them. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -22,6 +21,8 @@ _NAME = r"[A-Za-z0-9._%+-]"
 #: The formats, in the order in which they are tried at the same place.
 FORMATS = {
     "email": rf"(?<!{_NAME}){_NAME}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,20}}[A-Za-z]{{2,}}",
+    "iban": rf"{_FREE}[A-Z]{{2}}[0-9]{{2}}(?:[0-9A-Z]{{11,30}}|"
+            rf"(?: [0-9A-Z]{{4}}){{2,7}}(?: [0-9A-Z]{{1,3}})?){_END}",
     "date": rf"{_FREE}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|"
             rf"[0-9]{{2}}[/.][0-9]{{2}}[/.][0-9]{{4}}){_END}",
     "ip": rf"(?<![0-9A-Za-z.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9A-Za-z])",
@@ -42,6 +43,7 @@ FORMATS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
 #: Days from 1900 to 2099, as a product: the two halves of a date's number.
 DAYS = (17, 4297)
+MOST_TURNS = 64
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -108,28 +110,86 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10))
 
 
+#: First digits of card numbers, for lengths other than 16.
+ISSUER = r"^(?:4[0-9]{12}|4[0-9]{18}|3[0689][0-9]{12}|3[47][0-9]{13}|(?:62|5[0678]|6[0-9])[0-9]{15,17})$"
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _card(value: Column, key: str, reverse: bool) -> Column:
-    """Permute all but the last digit; that stays as right or wrong as it was."""
-    digits = lambda v: F.regexp_replace(v, "[^0-9]", "")
-    front = F.substr(value, F.lit(1), F.length(value) - 1)
-    new = _characters(front, key, reverse)
-    last = F.pmod(F.right(value, F.lit(1)).cast("int") - _check_digit(digits(front)), F.lit(10))
-    return _once(new, lambda n: F.concat(
-        n, F.pmod(_check_digit(digits(n)) + last, F.lit(10)).cast("string")))
+    """Permute all but the last digit; that stays as right or wrong as it was.
+
+    Any 16 digits count, since account numbers have no common check. Numbers of other lengths need
+    an issuer's first digits, which stay, and a right check digit: others are times or book numbers.
+    """
+    def permuted(kept: int) -> Column:
+        front = F.substr(value, F.lit(kept + 1), F.length(value) - kept - 1)
+        new = F.concat(F.left(value, F.lit(kept)), _characters(front, key, reverse))
+        last = F.pmod(F.right(value, F.lit(1)).cast("int") - _check_digit(
+            _digits(F.substr(value, F.lit(1), F.length(value) - 1))), F.lit(10))
+        return _once(new, lambda n: F.concat(
+            n, F.pmod(_check_digit(_digits(n)) + last, F.lit(10)).cast("string")))
+
+    digits = _digits(value)
+    payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    valid = digits.rlike(ISSUER) & (_check_digit(payload) == F.right(digits, F.lit(1)).cast("int"))
+    return F.when(F.length(digits) == 16, permuted(0)).when(valid, permuted(2)).otherwise(value)
+
+
+def _iban(value: Column, key: str, reverse: bool) -> Column:
+    """Permute an account number and work out its check digits; the country stays.
+
+    What has the form but not the right check digits is no account number and stays.
+    """
+    def check(account: Column) -> Column:
+        """The two digits that make the number 1 modulo 97, letters counting from 10."""
+        moved = F.concat(F.regexp_replace(account, " ", ""), F.left(value, F.lit(2)), F.lit("00"))
+        rest = F.aggregate(F.split(moved, ""), F.lit(0), lambda done, c: F.when(
+            c < "A", done * 10 + F.ascii(c) - 48).otherwise(done * 100 + F.ascii(c) - 55) % 97)
+        return F.lpad((98 - rest).cast("string"), 2, "0")
+
+    account = F.substr(value, F.lit(5))
+    new = _once(_characters(account, key, reverse), lambda n: F.concat(
+        F.left(value, F.lit(2)), check(n), n))
+    return F.when(F.substr(value, F.lit(3), F.lit(2)) == check(account), new).otherwise(value)
+
+
+def _day(value: Column, form: str) -> Column:
+    """Days since 1900 of a date in the given form; NULL if it is none until 2099."""
+    day = F.datediff(F.try_to_date(value, form), F.lit("1900-01-01").cast("date"))
+    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), day)
 
 
 def _date(value: Column, key: str, reverse: bool) -> Column:
-    """Permute the days from 1900 to 2099; what is no such day stays."""
-    formats = ["yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy"]
+    """Permute the days from 1900 to 2099; what is no such day stays.
+
+    Dates with slashes may have the day or the month first, and many can be read both ways. They are
+    permuted as one set: pairs of numbers up to 31 with a year, again until the result is a date.
+    """
     out = value
-    for form in reversed(formats):
-        day = F.datediff(F.try_to_date(value, form), F.lit("1900-01-01").cast("date"))
+    for form, shape in (("yyyy-MM-dd", "^[0-9]{4}-"), ("dd.MM.yyyy", r"^[0-9]{2}\.")):
+        day = _day(value, form)
         done = _numbers(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key, reverse)
         new = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"),
                                        (done["a"] * DAYS[1] + done["b"]).cast("int")), form)
-        shape = "^" + re.sub("[yMd]", "[0-9]", form.replace(".", r"\.")) + "$"
-        out = F.when(value.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1), new).otherwise(out)
-    return out
+        out = F.when(value.rlike(shape) & day.isNotNull(), new).otherwise(out)
+
+    def readable(text: Column) -> Column:
+        return _day(text, "dd/MM/yyyy").isNotNull() | _day(text, "MM/dd/yyyy").isNotNull()
+
+    def turn(text: Column) -> Column:
+        part = lambda i: F.element_at(F.split(text, "/"), i).cast("long")
+        done = _numbers(part(1) * 31 + part(2) - 32, part(3) - 1900, (31 * 31, 200), key, reverse)
+        return _once(done, lambda d: F.concat_ws(
+            "/", F.lpad((F.floor(d["a"] / 31) + 1).cast("string"), 2, "0"),
+            F.lpad((d["a"] % 31 + 1).cast("string"), 2, "0"), (d["b"] + 1900).cast("string")))
+
+    # Three of five pairs are dates, so that many turns never all fail.
+    slashed = F.aggregate(F.sequence(F.lit(2), F.lit(MOST_TURNS)), turn(value), lambda text, _: F.when(
+        readable(text), text).otherwise(turn(text)))
+    return F.when(value.contains("/"), F.when(readable(value), slashed).otherwise(value)).otherwise(out)
 
 
 def _machine(value: Column, key: str, reverse: bool) -> Column:
@@ -159,6 +219,7 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of a value in one of the formats, or with ``reverse`` the value of one."""
     is_a = lambda name: value.rlike(f"^(?:{FORMATS[name]})$")
     return (F.when(value.contains("@"), _email(value, key, reverse))
+            .when(is_a("iban"), _iban(value, key, reverse))
             .when(is_a("date"), _date(value, key, reverse))
             .when(is_a("ip"), _machine(value, key, reverse))
             .when(is_a("card"), _card(value, key, reverse))

@@ -6,6 +6,8 @@ whole and returns the lazy result of one operator with its production settings.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm import language_id, quality
@@ -18,6 +20,7 @@ from shoplens.llm.pseudonyms import pseudonymised
 from shoplens.llm.resampling import resample
 from shoplens.llm.secret_scan import KINDS, scan_secrets, span_list
 from shoplens.llm.sharding import contiguous_shards
+from shoplens.session import shared_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,12 +103,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         "n_shared", "n_live", "most_repositories")
 
 
-#: The setting that holds the secret key of the pseudonyms, and the key used without it.
-KEY_SETTING, OPEN_KEY = "spark.shoplens.pseudonymKey", "not a secret"
+#: The setting that holds the secret key of the pseudonyms.
+KEY_SETTING = "spark.shoplens.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+    """The key from the setting, or one that is drawn once and kept in the shared work folder.
+
+    With the kept key, equal values stay linked from run to run, and only who can read that folder
+    can reverse the pseudonyms.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if key:
+        return key
+    path = f"{shared_dir(spark)}/shoplens/pseudonym-key"
+    spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1).write.mode(
+        "ignore").text(path)
+    return spark.read.text(path).first()[0]
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,25 @@ def test_different_values_get_different_pseudonyms(spark):
     assert days.select(pseudonym(F.col("v"), "k")).distinct().count() == 3000
 
 
+def test_dates_with_slashes_are_one_set(spark):
+    """All dates of two years, day or month first: none collide, all come back."""
+    forms = [F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int")), form)
+             for form in ("dd/MM/yyyy", "MM/dd/yyyy")]
+    dates = spark.range(731).select(F.explode(F.array(*forms)).alias("v")).distinct()
+    found = dates.select("v", pseudonym(F.col("v"), "k").alias("p")).select(
+        "v", "p", pseudonym(F.col("p"), "k", reverse=True).alias("back")).collect()
+    assert all(r.back == r.v for r in found) and len({r.p for r in found}) == len(found) == 1174
+
+
+@pytest.mark.parametrize("value", [
+    "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"])
+def test_account_numbers_keep_right_check_digits(spark, value):
+    new = spark.createDataFrame([(f"Pay to {value}.",)], "t string").select(pseudonymise(F.col("t"), "k")).first()[0]
+    account = new[7:-1].replace(" ", "")
+    assert account != value.replace(" ", "") and account[:2] == value[:2]
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 @pytest.mark.parametrize("value", [
     "555 123 4567", "020 7946 0958", "06 12 34 56 78", "06.12.34.56.78", "03-1234-5678", "0161 496 0123",
     "01632 960 983", "01632 960983", "030 1234567", "044 668 18 00", "0470 12 34 56", "3714 496353 98431",
@@ -63,6 +82,7 @@ def test_grouped_numbers_are_replaced_in_texts(spark, value):
     "1 234 567 890 people", "612 345 678 yen", "from 2019 2020 2021", "05 06 2024", "at 09 30 45",
     "100 200 3000", "0.12 3456 7890", "pages 12 34 56 78", "10 000 000", "room 0123 456",
     "", "No data here.", "Version 4.0. Chapter 3.", "2024-02-31", "300.1.1.1", "price 12,345,678.90",
+    "at 1700000000123", "ISBN 9780306406157", "DE00370400440532013000", "1234567890123456789",
     "deadbeef0123456789012345678901234567", "1.2.3.4.5", "x = 3.14159265358979", "a @ b", "007"])
 def test_other_text_stays(spark, text):
     docs = spark.createDataFrame([(text,)], "text string")
