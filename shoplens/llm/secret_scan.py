@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.patterns import find_all
 from shoplens.llm.work import written
+from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 
 #: A name, a separator and a value of 8 characters or more (checked after matching, since a
 #: short value uses up its name).
@@ -97,7 +98,9 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str
               .groupBy("secret_hash").agg(F.count("*").alias("owners"),
                                           F.sum("repositories").alias("repositories")))
     shared = F.col("owners") >= shared_by
-    verdicts = each.join(owners, "secret_hash").groupBy("row").agg(
+    # Values that are copied very widely get their counts by broadcast.
+    counted = join_hot_keys_apart(each, owners, "secret_hash", find_hot_keys(each, "secret_hash"))
+    verdicts = counted.groupBy("row").agg(
         F.count_if(shared).alias("n_shared"), F.count_if(~shared & F.col("live")).alias("n_live"),
         F.max("repositories").alias("most_repositories"))
     return found.join(verdicts, "row", "left").select(
