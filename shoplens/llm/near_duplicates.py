@@ -21,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shoplens.llm.components import connected_components
 from shoplens.llm.wordhash import buffers, mix, slices, window_hashes, word_hashes
 from shoplens.llm.work import written
+from shoplens.operators.components import connected_components
 from shoplens.session import ship_package
 
 WORDS = 5
@@ -199,7 +199,7 @@ def _block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[own], "b": nodes[label[own]]})
 
 
-def _cross_block(members: DataFrame, known: DataFrame, block_rows: int) -> DataFrame:
+def _cross_block(members: DataFrame, known: DataFrame) -> DataFrame:
     """Members to compare across the blocks of a bucket, given the components so far.
 
     Of a bucket in several blocks, the members outside its largest component visit all of its
@@ -207,12 +207,14 @@ def _cross_block(members: DataFrame, known: DataFrame, block_rows: int) -> DataF
     """
     labelled = (members.where("blocks > 1").join(known, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.sum("load").alias("load"))
     largest = parts.groupBy("bucket").agg(
-        F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size"))
+        F.max(F.struct("size", "component", "load")).alias("top"), F.sum("size").alias("size"),
+        F.sum("load").alias("load"))
     mixed = largest.where("size > top.size").select(
         "bucket", F.col("top.component").alias("top"),
-        F.ceil((F.col("size") - F.col("top.size")) / block_rows).cast("int").alias("groups"))
+        F.greatest(F.lit(1), F.ceil(F.col("load") - F.col("top.load"))).cast("int").alias("groups"))
     rows = labelled.join(mixed, "bucket")
     residents = rows.select(
         "bucket", "node", "block",
@@ -226,7 +228,8 @@ def _cross_block(members: DataFrame, known: DataFrame, block_rows: int) -> DataF
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    small_bucket: int = 64, block_rows: int = 1024) -> DataFrame:
+                    small_bucket: int = 64, block_rows: int = 1024,
+                    block_shingles: int = 1 << 22) -> DataFrame:
     """Group the documents that are near copies of each other.
 
     -> doc_id, n_shingles (long), component_id, kept, text_key, first
@@ -234,8 +237,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable over links, the document's own included;
     ``kept`` marks the document that has it. ``text_key`` is ``xxhash64`` of the text. ``first``
     marks one document of each group, the first by id and text key, also if others share its id.
-    Buckets of up to ``small_bucket`` members are joined pairwise, larger ones in blocks of
-    about ``block_rows``; the result does not depend on either.
+    Buckets of up to ``small_bucket`` members are joined pairwise, larger ones in blocks of at most
+    about ``block_rows`` texts with ``block_shingles`` in all; the result depends on none of these.
 
     NULL and empty texts and texts of white space have no shingles and are linked with
     nothing. Repeated rows are copies of each other and return one row each. A NULL id is
@@ -255,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = filled.groupBy(*content).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key"))
         .alias("first"))
-    named = filled.select(*content, "doc_id", "text_key", "buckets", "sketch").join(
+    named = filled.select(*content, "doc_id", "text_key", "n_shingles", "buckets", "sketch").join(
         first.select(*content, F.col("first.doc_id").alias("first_id"),
                      F.col("first.text_key").alias("first_key")), content)
     nodes = written(
@@ -263,11 +266,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .dropDuplicates(content)
         .withColumn("node", F.monotonically_increasing_id()), "near-nodes")
 
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    #: The part of a block that a text fills.
+    load = F.lit(1 / block_rows) + F.col("n_shingles") / block_shingles
+    members = nodes.select("node", load.alias("load"), F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("blocks")
+                                           ).where("size > 1")
     members = written(
         members.join(shared, "bucket")
-        .withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int"))
+        .withColumn("blocks", F.ceil("blocks").cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("node", "bucket"), "blocks").cast("int")),
         "near-members")
     small = members.where(F.col("size") <= small_bucket).join(
@@ -297,7 +303,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = written(confirmed.union(blocks), "near-links")
     components = written(connected_components(links), "near-components")
     if not large.where("blocks > 1").isEmpty():
-        across = (_cross_block(large, components, block_rows).join(texts, "node")
+        across = (_cross_block(large, components).join(texts, "node")
                   .groupBy("bucket", "block", "guests")
                   .applyInArrow(_block_links, "a long, b long"))
         components = written(connected_components(links.union(across)), "near-components")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shoplens.llm.components import connected_components
+from shoplens.operators.components import connected_components
 from shoplens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, node string, content string"
@@ -56,11 +56,11 @@ def _documents():
     return [(i, t, "s", "x", "y") for i, t in zip(ids, texts)]
 
 
-@pytest.mark.parametrize("small_bucket, block_rows", [(64, 1024), (1, 4)])
-def test_groups_equal_brute_force(spark, small_bucket, block_rows):
+@pytest.mark.parametrize("limits", [{}, {"small_bucket": 1, "block_rows": 4},
+                                    {"small_bucket": 1, "block_shingles": 200}])
+def test_groups_equal_brute_force(spark, limits):
     rows = _documents()
-    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), small_bucket=small_bucket,
-                            block_rows=block_rows).collect()
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), **limits).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == _brute_force(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
