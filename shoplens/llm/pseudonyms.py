@@ -97,7 +97,7 @@ def _characters(value: Column, key: str, reverse: bool) -> Column:
 
     half = F.floor(F.length(value) / 2).cast("int")
     done = _rounds(F.substr(value, F.lit(1), half), F.substr(value, half + 1), mix, reverse)
-    return F.concat(done["a"], done["b"])
+    return _once(done, lambda d: F.concat(d["a"], d["b"]))
 
 
 def _check_digit(digits: Column) -> Column:
