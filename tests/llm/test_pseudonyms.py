@@ -6,7 +6,6 @@ All personal data here is made up for the test.
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.pseudonyms import pseudonym, pseudonymise, pseudonymised
@@ -54,39 +53,44 @@ def test_dates_with_slashes_are_one_set(spark):
     assert all(r.back == r.v for r in found) and len({r.p for r in found}) == len(found) == 1174
 
 
-@pytest.mark.parametrize("value", [
-    "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"])
-def test_account_numbers_keep_right_check_digits(spark, value):
-    new = spark.createDataFrame([(f"Pay to {value}.",)], "t string").select(pseudonymise(F.col("t"), "k")).first()[0]
-    account = new[7:-1].replace(" ", "")
-    assert account != value.replace(" ", "") and account[:2] == value[:2]
-    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
-
-
-@pytest.mark.parametrize("value", [
-    "555 123 4567", "020 7946 0958", "06 12 34 56 78", "06.12.34.56.78", "03-1234-5678", "0161 496 0123",
-    "01632 960 983", "01632 960983", "030 1234567", "044 668 18 00", "0470 12 34 56", "3714 496353 98431",
-    "3714-496353-98431", "3056 930902 5904"])
-def test_grouped_numbers_are_replaced_in_texts(spark, value):
-    text = f"Call or pay 24 hours: {value}, thanks."
-    docs = spark.createDataFrame([(text,)], "text string").select(
+def _replaced(spark, texts):
+    """Each text with what it becomes and what that is turned back into."""
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").select(
         "text", pseudonymise(F.col("text"), "k").alias("new"))
-    row = docs.select("new", pseudonymise(F.col("new"), "k", reverse=True).alias("back")).first()
-    assert value not in row.new and row.back == text
-    assert re.sub("[0-9]", "9", row.new) == re.sub("[0-9]", "9", text)
-    if len(re.sub("[^0-9]", "", value)) > 12:
-        assert _luhn(re.sub("[^0-9]", "", row.new)[2:]) == _luhn(value)
-
-
-@pytest.mark.parametrize("text", [
-    "1 234 567 890 people", "612 345 678 yen", "from 2019 2020 2021", "05 06 2024", "at 09 30 45",
-    "100 200 3000", "0.12 3456 7890", "pages 12 34 56 78", "10 000 000", "room 0123 456",
-    "", "No data here.", "Version 4.0. Chapter 3.", "2024-02-31", "300.1.1.1", "price 12,345,678.90",
-    "at 1700000000123", "ISBN 9780306406157", "DE00370400440532013000", "1234567890123456789",
-    "deadbeef0123456789012345678901234567", "1.2.3.4.5", "x = 3.14159265358979", "a @ b", "007"])
-def test_other_text_stays(spark, text):
-    docs = spark.createDataFrame([(text,)], "text string")
-    assert docs.select(pseudonymise(F.col("text"), "k")).first()[0] == text
+    return docs.select("text", "new", pseudonymise(F.col("new"), "k", reverse=True).alias("back")).collect()
+
+
+def test_account_numbers_keep_right_check_digits(spark):
+    values = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    for row in _replaced(spark, [f"Pay to {value}." for value in values]):
+        value, account = (text[7:-1].replace(" ", "") for text in (row.text, row.new))
+        assert account != value and account[:2] == value[:2], row
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1, row
+
+
+def test_grouped_numbers_are_replaced_in_texts(spark):
+    values = [
+        "555 123 4567", "020 7946 0958", "06 12 34 56 78", "06.12.34.56.78", "03-1234-5678", "0161 496 0123",
+        "01632 960 983", "01632 960983", "030 1234567", "044 668 18 00", "0470 12 34 56", "3714 496353 98431",
+        "3714-496353-98431", "3056 930902 5904"]
+    rows = {row.text: row for row in _replaced(spark, [f"Call or pay 24 hours: {v}, thanks." for v in values])}
+    for value in values:
+        row = rows[f"Call or pay 24 hours: {value}, thanks."]
+        assert value not in row.new and row.back == row.text
+        assert re.sub("[0-9]", "9", row.new) == re.sub("[0-9]", "9", row.text)
+        if len(re.sub("[^0-9]", "", value)) > 12:
+            assert _luhn(re.sub("[^0-9]", "", row.new)[2:]) == _luhn(value)
+
+
+def test_other_text_stays(spark):
+    texts = [
+        "1 234 567 890 people", "612 345 678 yen", "from 2019 2020 2021", "05 06 2024", "at 09 30 45",
+        "100 200 3000", "0.12 3456 7890", "pages 12 34 56 78", "10 000 000", "room 0123 456",
+        "", "No data here.", "Version 4.0. Chapter 3.", "2024-02-31", "300.1.1.1", "price 12,345,678.90",
+        "at 1700000000123", "ISBN 9780306406157", "DE00370400440532013000", "1234567890123456789",
+        "deadbeef0123456789012345678901234567", "1.2.3.4.5", "x = 3.14159265358979", "a @ b", "007"]
+    rows = _replaced(spark, texts)
+    assert len(rows) == len(texts) and [r for r in rows if r.new != r.text] == []
 
 
 def test_equal_values_stay_linked_in_whole_texts(spark):
