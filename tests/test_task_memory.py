@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shoplens.plans import growth
+from shoplens.plans import anomalies, growth
 from shoplens.sources.landing import LANDING
 
 # made-up rows, one per table
@@ -20,6 +20,8 @@ ROWS = {
 QUERIES = {
     "product_performance": (lambda t: growth.product_performance(
         t["shop_products"], t["shop_events"], t["shop_order_lines"], t["shop_orders"]), 2),
+    "inject_cart_bots": (lambda t: anomalies.inject_cart_bots(
+        t["shop_users"], t["shop_events"], t["shop_products"])[1], 1),
 }
 
 
