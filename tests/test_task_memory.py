@@ -22,6 +22,7 @@ QUERIES = {
         t["shop_products"], t["shop_events"], t["shop_order_lines"], t["shop_orders"]), 2),
     "inject_cart_bots": (lambda t: anomalies.inject_cart_bots(
         t["shop_users"], t["shop_events"], t["shop_products"])[1], 1),
+    "inject_funnel_break": (lambda t: anomalies.inject_funnel_break(t["shop_events"]), 1),
 }
 
 
