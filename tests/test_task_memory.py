@@ -23,6 +23,8 @@ QUERIES = {
     "inject_cart_bots": (lambda t: anomalies.inject_cart_bots(
         t["shop_users"], t["shop_events"], t["shop_products"])[1], 1),
     "inject_funnel_break": (lambda t: anomalies.inject_funnel_break(t["shop_events"]), 1),
+    "order_total_mismatches": (lambda t: growth.order_total_mismatches(
+        t["shop_orders"], t["shop_order_lines"]), 2),
 }
 
 
