@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shoplens.plans import anomalies, growth
+from shoplens.plans import anomalies, baskets, growth
 from shoplens.sources.landing import LANDING
 
 # made-up rows, one per table
@@ -25,6 +25,8 @@ QUERIES = {
     "inject_funnel_break": (lambda t: anomalies.inject_funnel_break(t["shop_events"]), 1),
     "order_total_mismatches": (lambda t: growth.order_total_mismatches(
         t["shop_orders"], t["shop_order_lines"]), 2),
+    "monthly_category_profit": (lambda t: baskets.monthly_category_profit(
+        t["shop_order_lines"], t["shop_orders"], t["shop_products"]), 2),
 }
 
 
