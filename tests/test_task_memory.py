@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shoplens.plans import anomalies, baskets, growth
+from shoplens.plans import anomalies, baskets, growth, quality
 from shoplens.sources.landing import LANDING
 
 # made-up rows, one per table
@@ -27,6 +27,7 @@ QUERIES = {
         t["shop_orders"], t["shop_order_lines"]), 2),
     "monthly_category_profit": (lambda t: baskets.monthly_category_profit(
         t["shop_order_lines"], t["shop_orders"], t["shop_products"]), 2),
+    "validate_landing": (quality.validate_landing, 5),
 }
 
 
