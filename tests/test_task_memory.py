@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shoplens.plans import anomalies, baskets, growth, quality
+from shoplens.plans import anomalies, baskets, growth, quality, recommend
 from shoplens.sources.landing import LANDING
 
 # made-up rows, one per table
@@ -28,6 +28,8 @@ QUERIES = {
     "monthly_category_profit": (lambda t: baskets.monthly_category_profit(
         t["shop_order_lines"], t["shop_orders"], t["shop_products"]), 2),
     "validate_landing": (quality.validate_landing, 5),
+    "recommend_products": (lambda t: recommend.member_products(
+        t["shop_events"], t["shop_users"]), 2),
 }
 
 
