@@ -25,7 +25,8 @@ _COMMON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
-WRITE_OPTIONS = dict(_COMMON)
+# A file whose values may span lines is read by one task, so no file may hold too many rows.
+WRITE_OPTIONS = dict(_COMMON, maxRecordsPerFile="500000")
 # A NULL marker the writer never emits: only an unquoted empty field reads as NULL.
 READ_NULL_MARKER = "\u0000\u0001<null>\u0001\u0000"
 READ_OPTIONS = dict(_COMMON, nullValue=READ_NULL_MARKER, emptyValue="", mode="FAILFAST")

@@ -104,3 +104,11 @@ def test_shop_database_has_all_tables_by_name_and_forgets_removed_rows(spark, tm
             have = spark.table(f"analysis.{name}")
             assert have.columns == want.columns
             assert_same_rows(have.collect(), want.collect(), name)
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark):
+    path = tempfile.mkdtemp(prefix="csv-")
+    export_csv(spark.range(1_200_000).coalesce(1), path)
+    back = read_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 3
+    assert back.distinct().count() == 1_200_000
