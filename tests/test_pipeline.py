@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, data_dir
 from shoplens import jobs
 from shoplens.plans import pipeline, quality
-from shoplens.sources.csv import export_csv, read_csv
+from shoplens.sources.csv import audit_landing, export_csv, read_csv
 from shoplens.sources.landing import LANDING, SHOP_TABLES, Shop, landing_path
 from shoplens.sources.tables import Lake
 
@@ -112,3 +112,10 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark):
     back = read_csv(spark, path, spark.range(1).schema)
     assert len(back.inputFiles()) == 3
     assert back.distinct().count() == 1_200_000
+
+
+def test_audit_reads_large_datasets_in_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    export_csv(spark.range(600_000).coalesce(1), f"{folder}/ids")
+    [found] = audit_landing(spark, folder, {"ids": spark.range(1).schema}).collect()
+    assert (found.files, found.rows) == (2, 600_000)
