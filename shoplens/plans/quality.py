@@ -8,7 +8,8 @@ Checks, per table:
 
 Orphan checks aggregate the child ids per reference value before joining the parent
 keys, so an account that owns a third of all events is one row per task by the time the
-join shuffles. The quarantine needs a verdict per row, so it joins row by row and keeps
+join shuffles. Once a reference is checked, ids are counted without it, so only the first
+join is large. The quarantine needs a verdict per row, so it joins row by row and keeps
 hot accounts apart (``join_hot_keys_apart``).
 """
 
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.functions import parse_date
-from shoplens.operators.dedupe import distinct_rows
+from shoplens.operators.dedupe import distinct_rows, placed
 from shoplens.operators.joins import find_hot_keys, join_hot_keys_apart
 
 STATUSES = ["completed", "cancelled", "returned"]
@@ -55,8 +56,8 @@ def _unknown(rules: list[tuple[str, list[str]]]) -> Column:
 
 
 def _parent_keys(tables: dict[str, DataFrame], parent: str, key: str, alias: str) -> DataFrame:
-    return (tables[parent].select(F.col(key).alias(alias)).where(F.col(alias).isNotNull())
-            .distinct().withColumn(f"_has_{alias}", F.lit(True)))
+    return (distinct_rows(tables[parent].where(F.col(key).isNotNull()), F.col(key).alias(alias))
+            .withColumn(f"_has_{alias}", F.lit(True)))
 
 
 def _checks_for(name: str) -> list[str]:
@@ -86,14 +87,17 @@ def validate_landing(tables: dict[str, DataFrame]) -> DataFrame:
         if unknown:
             flag_cols.append(_unknown(unknown).alias("_unknown"))
         ids = distinct_rows(df, key, *ref_cols, *flag_cols)
+        flags = [c for c in ids.columns if c.startswith("_")]
         # Ids grouped by their references and flags: hot references become one row per task.
-        grouped = ids.groupBy(*ref_cols, *[c for c in ids.columns
-                                           if c.startswith("_")]).agg(
-            F.count("*").alias("_ids"))
+        grouped = ids.groupBy(*ref_cols, *flags).agg(F.count("*").alias("_ids"))
         orphan = F.lit(False)
-        for ref, parent, pkey in refs:
-            grouped = grouped.join(_parent_keys(tables, parent, pkey, ref), ref, "left")
+        for i, (ref, parent, pkey) in enumerate(refs, start=1):
             orphan = orphan | (F.col(ref).isNotNull() & F.col(f"_has_{ref}").isNull())
+            grouped = (placed(grouped, ref)
+                       .join(_parent_keys(tables, parent, pkey, ref), ref, "left")
+                       .groupBy(*ref_cols[i:], *flags, orphan.alias("_orphan"))
+                       .agg(F.sum("_ids").alias("_ids")))
+            orphan = F.col("_orphan")
         counted = grouped.agg(
             F.sum("_ids").alias("_distinct"),
             F.sum(F.when(F.col("_bad_date"), F.col("_ids")) if date_col else F.lit(0))

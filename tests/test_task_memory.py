@@ -16,7 +16,7 @@ ROWS = {
     "shop_order_lines": (1, 1, 1, 1, 40000, 40000),
     "shop_events": (1, 1, 1, "electronics", "view", "2025-01-01", "web"),
 }
-# Query -> its plan over the tables, and how many tables it places by a key of their own.
+# Query -> its plan over the tables, and how many sets of rows it places by a key of their own.
 QUERIES = {
     "product_performance": (lambda t: growth.product_performance(
         t["shop_products"], t["shop_events"], t["shop_order_lines"], t["shop_orders"]), 2),
@@ -27,7 +27,8 @@ QUERIES = {
         t["shop_orders"], t["shop_order_lines"]), 2),
     "monthly_category_profit": (lambda t: baskets.monthly_category_profit(
         t["shop_order_lines"], t["shop_orders"], t["shop_products"]), 2),
-    "validate_landing": (quality.validate_landing, 5),
+    # five tables, and for each of five references the ids that are counted by it and its parents
+    "validate_landing": (quality.validate_landing, 15),
     "recommend_products": (lambda t: recommend.member_products(
         t["shop_events"], t["shop_users"]), 2),
 }
