@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import parse_date, year_month
+from shoplens.operators.dedupe import distinct_rows
 from shoplens.plans.bots import activity_of, flag_cart_bots
 from shoplens.plans.pipeline import LAYERS, to_silver
 from shoplens.sources.landing import LANDING
@@ -109,8 +110,8 @@ def refresh_report(spark: SparkSession, landing_dir: str, silver_dir: str) -> Da
         key = LANDING[name].key
         silver_name = LAYERS[name][1]
         rows = spark.read.parquet(f"{silver_dir}/{silver_name}").agg(F.count("*").alias("r"))
-        ids = (spark.read.schema(LANDING[name].schema).parquet(landing_files(landing_dir, name))
-               .select(key).distinct().agg(F.count("*").alias("d")))
+        landed = spark.read.schema(LANDING[name].schema).parquet(landing_files(landing_dir, name))
+        ids = distinct_rows(landed, key).agg(F.count("*").alias("d"))
         part = rows.select(F.lit(silver_name).alias("table_name"), F.col("r").alias("rows"),
                            ids.scalar().alias("distinct_ids"))
         out = part if out is None else out.unionByName(part)

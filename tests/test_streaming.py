@@ -1,5 +1,7 @@
 """Streaming jobs: results equal the batch queries after all files land, across restarts."""
 
+import contextlib
+import io
 import shutil
 import tempfile
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 
 from compare import assert_same_rows, data_dir, duck_for
 from shoplens.plans import bots, sales
+from shoplens.plans.pipeline import LAYERS
 from shoplens.sources.landing import LANDING, landing_path
 from shoplens.streaming import jobs as streams
 
@@ -105,3 +108,18 @@ def test_bot_watch_writes_changed_members_and_agrees_after_each_batch(spark, spl
         changed = spark.read.parquet(f"{work}/output/batch={batch}")
         assert changed.count() == new.select("user_id").distinct().count()
         seen = landed.select("session_id")
+
+
+def test_report_counts_ids_spread_over_all_partitions(spark, tmp_path):
+    """Copies and rows without an id count as one id each, and no task holds all ids of a file."""
+    for name in streams.INCREMENTAL_TABLES:
+        schema = LANDING[name].schema
+        rows = [(i, *[None] * (len(schema) - 1)) for i in (1, 1, 2, None, None)]  # made-up ids
+        landed = spark.createDataFrame(rows, schema)
+        landed.write.parquet(landing_path(str(tmp_path), name))
+        landed.distinct().write.parquet(f"{tmp_path}/silver/{LAYERS[name][1]}")
+    report = streams.refresh_report(spark, str(tmp_path), f"{tmp_path}/silver")
+    assert_same_rows(report.collect(), [("orders", 3, 3), ("order_lines", 3, 3), ("events", 3, 3)])
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        report.explain()
+    assert text.getvalue().count("REPARTITION_BY_NUM") >= len(streams.INCREMENTAL_TABLES)
