bot_sales_overlap: shuffle only members' activity and what it sums up

Symptom: Over 55 MB of events and orders the query wrote 413 MB to shuffles and read 556 MB back.
Evidence: Events were shuffled twice with all their columns, because a filter on the month gave the cart adds a scan of their own. Members' activity was summed up twice, once for the median and once for the suspects. All members' cart adds and orders were shuffled again by member before the suspects were looked up.
Fix: Write members' activity once, and then the suspects. As Spark now knows the size of their list, it filters both scans by a short list, and joins a long one after grouping by member. Only cart adds are grouped.
Effect: at 1 GB of input CPU 964 -> 500 s, shuffle 4.36 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 122 MB; at 6 GB of input CPU 4343 -> 1806 s, shuffle 26.24 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.90 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 918 -> 499 s, shuffle 4.05 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.78 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 122 MB.

@@ -299,14 +299,19 @@ def bot_sales_overlap(events: DataFrame, orders: DataFrame,
                       suspects: DataFrame | None = None) -> DataFrame:
     """Suspects' cart adds beside other buyers' completed sales, per month and category.
 
-    Association only: the two sides are not linked row by row.
+    Association only: the two sides are not linked row by row. The suspects are written first, so
+    Spark knows how many there are: it filters both scans by a short list, and joins a long one
+    after grouping by member.
     -> ym, category, bot_cart_adds, other_sales
     """
-    e, suspects = _events_and_suspects(events, suspects, year_month("session_date").alias("ym"),
-                                       "category")
-    bot_side = (e.groupBy("user_id", "ym", "category")
-                .agg(F.count_if(_is("event_type", "add_to_cart")).alias("_n"))
-                .where("_n > 0 and ym is not null").join(suspects, "user_id", "left_semi")
+    if suspects is None:
+        activity = written(member_activity(events), "member-activity")
+        suspects = written(flag_cart_bots(activity).select("user_id"), "cart-bots")
+    e, _ = _events_and_suspects(events, suspects, year_month("session_date").alias("ym"),
+                                "category")
+    bot_side = (e.where(_is("event_type", "add_to_cart") & F.col("ym").isNotNull())
+                .groupBy("user_id", "ym", "category").agg(F.count("*").alias("_n"))
+                .join(suspects, "user_id", "left_semi")
                 .groupBy("ym", "category").agg(F.sum("_n").alias("bot_cart_adds")))
     o = distinct_rows(orders.where(_is("status", "completed")), "order_id", "user_id",
                       year_month("order_date").alias("ym"), "category", "total_amount").where(
