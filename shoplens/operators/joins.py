@@ -26,7 +26,8 @@ def find_hot_keys(df: DataFrame, key: str, hot_share: float = 0.01,
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
                                                                  seed=seed)
     counts = sample.groupBy(key).agg(F.count("*").alias("_n"))
-    total = sample.agg(F.count("*").alias("_total"))
+    # Summed up from the counts, whose shuffle Spark reuses, so ``df`` is scanned once.
+    total = counts.agg(F.sum("_n").alias("_total"))
     hot = counts.where(F.col("_n") >= F.lit(hot_share) * total.scalar())
     return [row[0] for row in hot.collect()]
 
@@ -37,16 +38,15 @@ def join_hot_keys_apart(fact: DataFrame, dim: DataFrame, key: str, hot_keys: lis
 
     ``hot_keys`` comes from ``find_hot_keys``. ``dim`` must hold at most one row per key (a
     dimension table after de-duplication), so its rows for the hot keys number at most
-    ``len(hot_keys)``. Rows with a NULL key match nothing and pass by the shuffle.
+    ``len(hot_keys)``. Rows with a NULL key match nothing; a left join keeps them by way of the
+    broadcast, so they need neither the shuffle nor a scan of their own.
     ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
     is_hot = F.col(key).isin(hot_keys) if hot_keys else F.lit(False)
     out = fact.where(F.col(key).isNotNull() & ~is_hot).join(dim.where(~is_hot), key, how)
-    if hot_keys:
-        out = out.unionByName(fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how))
-    if how == "left":
-        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != key]
-        out = out.unionByName(fact.where(F.col(key).isNull()).select("*", *missing))
+    if hot_keys or how == "left":
+        apart = is_hot | F.col(key).isNull() if how == "left" else is_hot
+        out = out.unionByName(fact.where(apart).join(F.broadcast(dim.where(is_hot)), key, how))
     return out
